@@ -84,17 +84,20 @@ def _casts(mapping: dict[str, str]) -> dict[str, Column]:
     return {dst: cast_to(src, _TYPES[dst]) for src, dst in mapping.items()}
 
 
-def _conform(exprs: dict[str, Column]) -> list[Column]:
-    """Canonical projection: mapped expressions, typed NULL for the rest."""
+def _conform(exprs: dict[str, Column], keep: tuple[str, ...] = ()) -> list[Column]:
+    """Canonical projection: mapped expressions, typed NULL for the rest, then ``keep``."""
     out = []
     for f in CANONICAL_SCHEMA.fields:
         e = exprs.get(f.name)
         out.append((e if e is not None else F.lit(None)).cast(f.dataType).alias(f.name))
-    return out
+    return out + [F.col(c) for c in keep]
 
 
-def harmonize_legacy(raw: DataFrame) -> DataFrame:
-    """Era A (2009-2014): free-text vendor, text payments matched upper-cased."""
+def harmonize_legacy(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Era A (2009-2014): free-text vendor, text payments matched upper-cased.
+
+    ``keep`` names extra input columns carried after the canonical ones.
+    """
     exprs = _casts(LEGACY_CASTS)
     exprs.update(
         Vendor=F.col("vendor_name"),
@@ -103,10 +106,10 @@ def harmonize_legacy(raw: DataFrame) -> DataFrame:
         PaymentType=payment_label(F.col("payment_type"), upper_case=True),
         year=F.col("year"), month=F.col("month"),
     )
-    return raw.select(*_conform(exprs))
+    return raw.select(*_conform(exprs, keep))
 
 
-def harmonize_tpep(raw: DataFrame) -> DataFrame:
+def harmonize_tpep(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Era B (2015 to mid-2016): vendor id kept as text, payments matched exactly."""
     exprs = _casts(TPEP_CASTS)
     exprs.update(
@@ -116,10 +119,10 @@ def harmonize_tpep(raw: DataFrame) -> DataFrame:
         PaymentType=payment_label(F.col("payment_type")),
         year=F.col("year"), month=F.col("month"),
     )
-    return raw.select(*_conform(exprs))
+    return raw.select(*_conform(exprs, keep))
 
 
-def harmonize_zoned(raw: DataFrame, zones: DataFrame) -> DataFrame:
+def harmonize_zoned(raw: DataFrame, zones: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Eras C and D (mid-2016 on): zone ids instead of coordinates, vendor decoded.
 
     A trip multiplies when its zone id is listed more than once in ``zones``.
@@ -135,7 +138,7 @@ def harmonize_zoned(raw: DataFrame, zones: DataFrame) -> DataFrame:
         DropOffBorough=F.col("DropOffBorough"), DropOffZone=F.col("DropOffZone"),
         year=F.col("year"), month=F.col("month"),
     )
-    return joined.select(*_conform(exprs))
+    return joined.select(*_conform(exprs, keep))
 
 
 def unified_trips(legacy: DataFrame, tpep: DataFrame, zoned: DataFrame, zones: DataFrame) -> DataFrame:
