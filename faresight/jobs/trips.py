@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from faresight.plans import codes, trip_stats
+from faresight.plans import codes, raw_checks, trip_stats
 from faresight.sources.trips import canonical_trips, raw_tables, read_zones
 from faresight.operators.harmonize import harmonize_legacy, harmonize_tpep, harmonize_zoned
 
@@ -136,3 +136,16 @@ def attach_zones(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def zone_key_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     return codes.zone_key_conflicts(read_zones(spark, source_dir))
+
+
+def _raw_by_era(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    legacy, tpep, zoned = raw_tables(spark, source_dir)
+    return {"A": legacy, "B": tpep, "C": zoned}
+
+
+def duplicate_trip_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return raw_checks.duplicate_trip_report(_raw_by_era(spark, source_dir))
+
+
+def cast_failure_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return raw_checks.cast_failure_report(_raw_by_era(spark, source_dir))
