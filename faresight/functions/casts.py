@@ -5,6 +5,10 @@ when, ignoring surrounding blanks, it is a valid literal of that type;
 anything else becomes NULL and the row is kept. The casts are plain
 column expressions, so they stay inside whole-stage code generation and
 behave the same whether or not the session runs in ANSI mode.
+
+Each cast exists as SQL text (``*_sql``) and as a Column. A projection of
+many casts is best built from the SQL text with one ``selectExpr``: the
+whole projection then reaches the JVM in a single call.
 """
 
 from __future__ import annotations
@@ -13,7 +17,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A decimal number, optionally signed, with an optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 # A plain integer, optionally signed.
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 # Zone-less wall-clock time as written in the trip files.
@@ -24,9 +28,31 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def quote(name: str) -> str:
+    """A column name as a SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def to_double_sql(expr: str) -> str:
+    """SQL text of :func:`to_double` over the SQL expression ``expr``."""
+    return f"CASE WHEN trim({expr}) RLIKE '{DECIMAL_PATTERN}' THEN try_cast(trim({expr}) AS DOUBLE) END"
+
+
+def to_int_sql(expr: str) -> str:
+    """SQL text of :func:`to_int`: the whole part of a decimal, NULL beyond 32 bits."""
+    return f"try_cast({to_double_sql(expr)} AS INT)"
+
+
+def to_ts_sql(expr: str) -> str:
+    """SQL text of :func:`to_ts`."""
+    return f"CASE WHEN trim({expr}) RLIKE '{TIMESTAMP_PATTERN}' THEN try_cast(trim({expr}) AS TIMESTAMP_NTZ) END"
+
+
 def to_double(c: Column | str) -> Column:
     """Text to double; NULL unless the trimmed text is a decimal number."""
-    t = F.trim(_col(c))
+    if isinstance(c, str):
+        return F.expr(to_double_sql(quote(c)))
+    t = F.trim(c)
     return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
 
 
@@ -36,13 +62,17 @@ def to_int(c: Column | str) -> Column:
     NULL when the trimmed text is not a number or its whole part does not
     fit in 32 bits.
     """
+    if isinstance(c, str):
+        return F.expr(to_int_sql(quote(c)))
     # A double-to-int cast truncates toward zero; try_cast turns overflow into NULL.
     return to_double(c).try_cast("int")
 
 
 def to_ts(c: Column | str) -> Column:
     """'YYYY-MM-DD HH:MM:SS' text to a zone-less timestamp; impossible dates give NULL."""
-    t = F.trim(_col(c))
+    if isinstance(c, str):
+        return F.expr(to_ts_sql(quote(c)))
+    t = F.trim(c)
     return F.when(t.rlike(TIMESTAMP_PATTERN), t.try_cast("timestamp_ntz"))
 
 

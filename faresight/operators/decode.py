@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faresight.functions.casts import to_int
-from faresight.sources.lookups import PAYMENT_TYPES, RATE_CODES, UNKNOWN_LABEL, VENDORS, lookup
+from faresight.functions.casts import to_int, to_int_sql
+from faresight.sources.lookups import PAYMENT_TYPES, RATE_CODES, UNKNOWN_LABEL, VENDORS, lookup, lookup_sql
 
 # Largest dimension, in estimated bytes, that is shipped whole to every task.
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
@@ -36,6 +36,22 @@ def vendor_name(raw: Column) -> Column:
     return lookup(to_int(raw), VENDORS)
 
 
+def payment_label_sql(raw: str, upper_case: bool = False) -> str:
+    """SQL text of :func:`payment_label` over the SQL expression ``raw``."""
+    key = f"upper({raw})" if upper_case else raw
+    return f"coalesce({lookup_sql(key, PAYMENT_TYPES)}, '{UNKNOWN_LABEL}')"
+
+
+def rate_label_sql(raw: str) -> str:
+    """SQL text of :func:`rate_label`."""
+    return f"coalesce({lookup_sql(to_int_sql(raw), RATE_CODES)}, '{UNKNOWN_LABEL}')"
+
+
+def vendor_name_sql(raw: str) -> str:
+    """SQL text of :func:`vendor_name`."""
+    return lookup_sql(to_int_sql(raw), VENDORS)
+
+
 def estimated_bytes(df: DataFrame) -> int:
     """Optimizer size estimate of a DataFrame, without running a job."""
     size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

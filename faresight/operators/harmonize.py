@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from faresight.functions.casts import to_double, to_int, to_ts
-from faresight.operators.decode import payment_label, rate_label, vendor_name, with_zones
+from faresight.functions.casts import quote, to_double_sql, to_int_sql, to_ts_sql
+from faresight.operators.decode import payment_label_sql, rate_label_sql, vendor_name_sql, with_zones
 
 CANONICAL_SCHEMA = T.StructType([
     T.StructField("Vendor", T.StringType()),
@@ -71,26 +71,31 @@ ZONED_CASTS = {k: v for k, v in TPEP_CASTS.items() if "longitude" not in k and "
 CASTS_BY_ERA = {"A": LEGACY_CASTS, "B": TPEP_CASTS, "C": ZONED_CASTS}
 
 
-def cast_to(raw: Column | str, data_type: T.DataType) -> Column:
-    """The lenient cast of raw text to a canonical column type."""
+def cast_sql(raw: str, data_type: T.DataType) -> str:
+    """SQL text of the lenient cast of the raw text column ``raw`` to a canonical type."""
     if isinstance(data_type, T.TimestampNTZType):
-        return to_ts(raw)
+        return to_ts_sql(quote(raw))
     if isinstance(data_type, T.IntegerType):
-        return to_int(raw)
-    return to_double(raw)
+        return to_int_sql(quote(raw))
+    return to_double_sql(quote(raw))
+
+
+def cast_to(raw: str, data_type: T.DataType) -> Column:
+    """The lenient cast of raw text to a canonical column type."""
+    return F.expr(cast_sql(raw, data_type))
 
 
-def _casts(mapping: dict[str, str]) -> dict[str, Column]:
-    return {dst: cast_to(src, _TYPES[dst]) for src, dst in mapping.items()}
+def _casts(mapping: dict[str, str]) -> dict[str, str]:
+    return {dst: cast_sql(src, _TYPES[dst]) for src, dst in mapping.items()}
 
 
-def _conform(exprs: dict[str, Column], keep: tuple[str, ...] = ()) -> list[Column]:
-    """Canonical projection: mapped expressions, typed NULL for the rest, then ``keep``."""
+def _conform(exprs: dict[str, str], keep: tuple[str, ...] = ()) -> list[str]:
+    """Canonical projection as SQL text: mapped expressions, typed NULL for the rest, then ``keep``."""
     out = []
     for f in CANONICAL_SCHEMA.fields:
-        e = exprs.get(f.name)
-        out.append((e if e is not None else F.lit(None)).cast(f.dataType).alias(f.name))
-    return out + [F.col(c) for c in keep]
+        e = exprs.get(f.name, "NULL")
+        out.append(f"CAST({e} AS {f.dataType.simpleString()}) AS {quote(f.name)}")
+    return out + [quote(c) for c in keep]
 
 
 def harmonize_legacy(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -100,26 +105,26 @@ def harmonize_legacy(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """
     exprs = _casts(LEGACY_CASTS)
     exprs.update(
-        Vendor=F.col("vendor_name"),
-        RateCode=rate_label(F.col("rate_code")),
-        StoreAndFwdFlag=F.col("store_and_forward"),
-        PaymentType=payment_label(F.col("payment_type"), upper_case=True),
-        year=F.col("year"), month=F.col("month"),
+        Vendor=quote("vendor_name"),
+        RateCode=rate_label_sql(quote("rate_code")),
+        StoreAndFwdFlag=quote("store_and_forward"),
+        PaymentType=payment_label_sql(quote("payment_type"), upper_case=True),
+        year="year", month="month",
     )
-    return raw.select(*_conform(exprs, keep))
+    return raw.selectExpr(*_conform(exprs, keep))
 
 
 def harmonize_tpep(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Era B (2015 to mid-2016): vendor id kept as text, payments matched exactly."""
     exprs = _casts(TPEP_CASTS)
     exprs.update(
-        Vendor=F.col("VendorID"),
-        RateCode=rate_label(F.col("RateCodeID")),
-        StoreAndFwdFlag=F.col("store_and_fwd_flag"),
-        PaymentType=payment_label(F.col("payment_type")),
-        year=F.col("year"), month=F.col("month"),
+        Vendor=quote("VendorID"),
+        RateCode=rate_label_sql(quote("RateCodeID")),
+        StoreAndFwdFlag=quote("store_and_fwd_flag"),
+        PaymentType=payment_label_sql(quote("payment_type")),
+        year="year", month="month",
     )
-    return raw.select(*_conform(exprs, keep))
+    return raw.selectExpr(*_conform(exprs, keep))
 
 
 def harmonize_zoned(raw: DataFrame, zones: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -130,15 +135,15 @@ def harmonize_zoned(raw: DataFrame, zones: DataFrame, keep: tuple[str, ...] = ()
     joined = with_zones(raw, zones)
     exprs = _casts(ZONED_CASTS)
     exprs.update(
-        Vendor=vendor_name(F.col("VendorID")),
-        RateCode=rate_label(F.col("RateCodeID")),
-        StoreAndFwdFlag=F.col("store_and_fwd_flag"),
-        PaymentType=payment_label(F.col("payment_type")),
-        PickupBorough=F.col("PickupBorough"), PickupZone=F.col("PickupZone"),
-        DropOffBorough=F.col("DropOffBorough"), DropOffZone=F.col("DropOffZone"),
-        year=F.col("year"), month=F.col("month"),
+        Vendor=vendor_name_sql(quote("VendorID")),
+        RateCode=rate_label_sql(quote("RateCodeID")),
+        StoreAndFwdFlag=quote("store_and_fwd_flag"),
+        PaymentType=payment_label_sql(quote("payment_type")),
+        PickupBorough="PickupBorough", PickupZone="PickupZone",
+        DropOffBorough="DropOffBorough", DropOffZone="DropOffZone",
+        year="year", month="month",
     )
-    return joined.select(*_conform(exprs, keep))
+    return joined.selectExpr(*_conform(exprs, keep))
 
 
 def unified_trips(legacy: DataFrame, tpep: DataFrame, zoned: DataFrame, zones: DataFrame) -> DataFrame:

@@ -11,19 +11,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faresight.operators.harmonize import CANONICAL_SCHEMA, CASTS_BY_ERA, cast_to
+from faresight.functions.casts import quote
+from faresight.operators.harmonize import CANONICAL_SCHEMA, CASTS_BY_ERA, cast_sql
 
 _TYPES = {f.name: f.dataType for f in CANONICAL_SCHEMA.fields}
 
 
-def checked_casts(era: str) -> dict[str, Column]:
-    """Raw column -> its lenient canonical cast, for the columns the era casts."""
-    return {raw: cast_to(raw, _TYPES[canonical]) for raw, canonical in CASTS_BY_ERA[era].items()}
+def checked_casts(era: str) -> dict[str, str]:
+    """Raw column -> SQL text of its lenient canonical cast, for the columns the era casts."""
+    return {raw: cast_sql(raw, _TYPES[canonical]) for raw, canonical in CASTS_BY_ERA[era].items()}
 
 
-def cast_fails(raw: str, cast: Column) -> Column:
-    """A non-NULL raw value whose cast is NULL (blank-only text included)."""
-    return F.col(raw).isNotNull() & cast.isNull()
+def cast_fails_sql(raw: str, cast: str) -> str:
+    """SQL text: a non-NULL raw value whose cast is NULL (blank-only text included)."""
+    return f"({quote(raw)} IS NOT NULL AND ({cast}) IS NULL)"
 
 
 def duplicate_groups(raw: DataFrame, era: str) -> DataFrame:
@@ -56,17 +57,12 @@ def cast_failures(raw: DataFrame, era: str) -> DataFrame:
     casts = checked_casts(era)
     aggs = []
     for i, (col, cast) in enumerate(casts.items()):
-        fails = cast_fails(col, cast)
-        aggs += [F.count(F.when(fails, 1)).alias(f"n{i}"), F.min(F.when(fails, F.col(col))).alias(f"e{i}")]
-    totals = raw.agg(*aggs)
-    rows = F.explode(F.array(*[
-        F.struct(F.lit(col).alias("column_name"), F.col(f"n{i}").alias("failures"), F.col(f"e{i}").alias("example"))
-        for i, col in enumerate(casts)
-    ])).alias("r")
-    return (
-        totals.select(rows).select(F.lit(era).alias("era"), "r.column_name", "r.failures", "r.example")
-        .where(F.col("failures") > 0)
-    )
+        fails = cast_fails_sql(col, cast)
+        aggs += [f"count_if({fails}) AS n{i}", f"min(CASE WHEN {fails} THEN {quote(col)} END) AS e{i}"]
+    totals = raw.selectExpr(*aggs)
+    structs = ", ".join(
+        f"named_struct('column_name', '{col}', 'failures', n{i}, 'example', e{i})" for i, col in enumerate(casts))
+    return totals.selectExpr(f"'{era}' AS era", f"inline(array({structs}))").where(F.col("failures") > 0)
 
 
 def cast_failure_report(raw_by_era: dict[str, DataFrame]) -> DataFrame:
@@ -79,13 +75,15 @@ def cast_failure_report(raw_by_era: dict[str, DataFrame]) -> DataFrame:
 
 def bad_columns(era: str) -> Column:
     """Sorted names of the row's checked columns whose values fail their casts."""
-    names = [F.when(cast_fails(col, cast), F.lit(col)) for col, cast in checked_casts(era).items()]
-    return F.array_sort(F.filter(F.array(*names), lambda n: n.isNotNull()))
+    names = ", ".join(f"CASE WHEN {cast_fails_sql(col, cast)} THEN '{col}' END"
+                      for col, cast in checked_casts(era).items())
+    return F.expr(f"array_sort(filter(array({names}), n -> n IS NOT NULL))")
 
 
 def raw_row_text(raw: DataFrame) -> Column:
     """The row's values joined by ',' in table column order, NULL as empty."""
-    return F.concat_ws(",", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in raw.columns])
+    parts = ", ".join(f"coalesce(CAST({quote(c)} AS STRING), '')" for c in raw.columns)
+    return F.expr(f"concat_ws(',', {parts})")
 
 
 def with_bad_columns(raw: DataFrame, era: str) -> DataFrame:
@@ -107,9 +105,7 @@ def loadable_counts(raw_by_era: dict[str, DataFrame]) -> DataFrame:
     """Rows per era whose checked values all cast."""
     out = None
     for era, raw in raw_by_era.items():
-        ok = F.lit(True)
-        for col, cast in checked_casts(era).items():
-            ok = ok & ~cast_fails(col, cast)
-        part = raw.agg(F.count(F.when(ok, 1)).alias("good_rows")).select(F.lit(era).alias("era"), "good_rows")
+        bad = " OR ".join(cast_fails_sql(col, cast) for col, cast in checked_casts(era).items())
+        part = raw.selectExpr(f"'{era}' AS era", f"count_if(NOT ({bad})) AS good_rows")
         out = part if out is None else out.unionByName(part)
     return out

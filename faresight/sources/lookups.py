@@ -68,6 +68,18 @@ def lookup(key: Column, mapping: dict) -> Column:
     return F.try_element_at(_map_literal(mapping), key)
 
 
+def _sql_literal(value) -> str:
+    if isinstance(value, str):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return str(value)
+
+
+def lookup_sql(key: str, mapping: dict) -> str:
+    """SQL text of :func:`lookup` over the SQL expression ``key``."""
+    pairs = ", ".join(f"{_sql_literal(k)}, {_sql_literal(v)}" for k, v in mapping.items())
+    return f"try_element_at(map({pairs}), {key})"
+
+
 def vendors_frame(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(sorted(VENDORS.items()), "VendorID int, VendorName string")
 

@@ -73,9 +73,8 @@ def layout_for_era(era: str) -> Layout:
 
 
 def read_raw_table(spark: SparkSession, source_dir: str, layout: Layout) -> DataFrame:
-    """A raw era table stored as Parquet, projected onto its declared columns."""
-    df = spark.read.parquet(f"{source_dir}/{layout.table}.parquet")
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in layout.schema.fields])
+    """A raw era table stored as Parquet, read with its declared all-text schema."""
+    return spark.read.schema(layout.schema).parquet(f"{source_dir.rstrip('/')}/{layout.table}.parquet")
 
 
 def read_raw_csv(spark: SparkSession, root: str, layout: Layout, paths: list[str] | None = None) -> DataFrame:
