@@ -14,7 +14,7 @@ from faresight.sources.trips import canonical_trips, raw_tables, read_zones
 from faresight.operators.harmonize import harmonize_legacy, harmonize_tpep, harmonize_zoned
 
 
-def unified(spark: SparkSession, source_dir: str) -> DataFrame:
+def unified_trips(spark: SparkSession, source_dir: str) -> DataFrame:
     return canonical_trips(spark, source_dir)
 
 

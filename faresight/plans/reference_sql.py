@@ -1,7 +1,8 @@
-"""Reference statements, in DuckDB SQL, of what several plans compute.
+"""Reference statements, in DuckDB SQL, of what several queries compute.
 
-Each ``sql/NAME.sql`` file states one result over the raw tables (named as
-they are stored: trips_legacy, trips_tpep, trips_zoned, taxi_zones, ...).
+Each ``sql/NAME.sql`` file, kept in the ``sql`` folder of the package that
+computes NAME, states one result over the source tables (named as they are
+stored: trips_legacy, trips_tpep, trips_zoned, taxi_zones, ...).
 Files that read ``canonical_trips`` get the canonical-trips statement of
 ``sql/canonical_trips.sql`` attached as a common table expression. The
 tests run these statements with DuckDB and compare them with the Spark
@@ -13,14 +14,22 @@ from __future__ import annotations
 from pathlib import Path
 
 SQL_DIR = Path(__file__).parent / "sql"
+PACKAGE_DIR = Path(__file__).parent.parent
+
+
+def _files() -> dict[str, Path]:
+    return {p.stem: p for p in sorted(PACKAGE_DIR.glob("*/sql/*.sql"))}
 
 
 def available() -> list[str]:
-    return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem != "canonical_trips")
+    return sorted(name for name in _files() if name != "canonical_trips")
 
 
 def reference_sql(name: str) -> str:
-    body = (SQL_DIR / f"{name}.sql").read_text().strip().rstrip(";")
+    lines = _files()[name].read_text().strip().rstrip(";").splitlines()
+    while lines and lines[0].lstrip().startswith("--"):
+        lines.pop(0)
+    body = "\n".join(lines)
     if "canonical_trips" not in body:
         return body
     canonical = (SQL_DIR / "canonical_trips.sql").read_text().strip().rstrip(";")
