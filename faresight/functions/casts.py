@@ -33,9 +33,19 @@ def quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def _blank_padded(pattern: str) -> str:
+    """The pattern allowing surrounding blanks (what ``trim`` removes)."""
+    return "^ *(" + pattern.lstrip("^").rstrip("$") + ") *$"
+
+
 def to_double_sql(expr: str) -> str:
-    """SQL text of :func:`to_double` over the SQL expression ``expr``."""
-    return f"CASE WHEN trim({expr}) RLIKE '{DECIMAL_PATTERN}' THEN try_cast(trim({expr}) AS DOUBLE) END"
+    """SQL text of :func:`to_double` over the SQL expression ``expr``.
+
+    The text is tested once with a pattern that allows surrounding blanks;
+    Spark's own cast then trims them, so ``trim`` is never evaluated and the
+    generated code stays small.
+    """
+    return f"CASE WHEN {expr} RLIKE '{_blank_padded(DECIMAL_PATTERN)}' THEN try_cast({expr} AS DOUBLE) END"
 
 
 def to_int_sql(expr: str) -> str:
@@ -45,7 +55,7 @@ def to_int_sql(expr: str) -> str:
 
 def to_ts_sql(expr: str) -> str:
     """SQL text of :func:`to_ts`."""
-    return f"CASE WHEN trim({expr}) RLIKE '{TIMESTAMP_PATTERN}' THEN try_cast(trim({expr}) AS TIMESTAMP_NTZ) END"
+    return f"CASE WHEN {expr} RLIKE '{_blank_padded(TIMESTAMP_PATTERN)}' THEN try_cast({expr} AS TIMESTAMP_NTZ) END"
 
 
 def to_double(c: Column | str) -> Column:

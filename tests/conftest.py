@@ -32,6 +32,7 @@ def spark():
         .appName("faresight-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.driver.memory", "6g")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
     )
