@@ -52,11 +52,12 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     """Every Parquet file under ``root`` with size, modification time and partition.
 
     Only file metadata is read. Spark's listing skips names starting with
-    '_' or '.', so commit markers and staging folders never appear.
+    '_' or '.', so commit markers and staging folders never appear; a file
+    deleted after listing is skipped rather than failing the job.
     """
     listing = (
         spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.parquet").load(root)
+        .option("pathGlobFilter", "*.parquet").option("ignoreMissingFiles", "true").load(root)
         .select(normalize_uri(F.col("path")).alias("path"), F.col("length").alias("size_bytes"),
                 F.col("modificationTime").alias("modified_at"))
     )
@@ -158,8 +159,18 @@ def vacuum_plan(spark: SparkSession, name: str, root: str, now: dt.datetime | No
 
 
 def missing_referenced(spark: SparkSession, name: str, root: str) -> DataFrame:
-    """Referenced files absent from storage; a clean-up must not run while any exist."""
-    return referenced_files(spark, name).join(list_files(spark, root).select("path"), "path", "left_anti")
+    """Registered partitions of the table with no data file left in storage.
+
+    The catalog points at partition folders, so a lost file shows as a
+    partition that is registered but empty; a clean-up must not run then.
+    """
+    registered = spark.sql(f"SHOW PARTITIONS {name}").select(
+        F.regexp_extract("partition", r"year=([0-9]+)", 1).try_cast("int").alias("year"),
+        F.regexp_extract("partition", r"month=([0-9]+)", 1).try_cast("int").alias("month"))
+    present = referenced_files(spark, name).select(
+        F.regexp_extract("path", _PARTITION_IN_PATH, 1).try_cast("int").alias("year"),
+        F.regexp_extract("path", _PARTITION_IN_PATH, 2).try_cast("int").alias("month"))
+    return registered.join(present, ["year", "month"], "left_anti")
 
 
 def _delete_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -186,7 +197,8 @@ def vacuum(spark: SparkSession, name: str, root: str, dry_run: bool = True, now:
     """Deletes (or, in a dry run, lists) the clean-up candidates; aborts when storage lacks a referenced file."""
     missing = missing_referenced(spark, name, root).limit(1).collect()
     if missing:
-        raise RuntimeError(f"clean-up aborted: referenced file missing from storage: {missing[0]['path']}")
+        y, m = missing[0]["year"], missing[0]["month"]
+        raise RuntimeError(f"clean-up aborted: partition year={y}/month={m} has no data file in storage")
     plan = vacuum_plan(spark, name, root, now, retention_hours)
     if dry_run:
         return plan
