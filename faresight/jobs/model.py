@@ -16,22 +16,30 @@ from faresight.sources.locations import warehouse_path
 from faresight.sources.tables import whatif_requests
 from faresight.sources.trips import canonical_trips
 
-_TRAINED: dict[tuple[str, str], TrainedModel] = {}
+_TRAINED: dict[tuple[str, str], tuple[TrainedModel, list]] = {}
 
 
 def default_model_path(spark: SparkSession) -> str:
     return warehouse_path(spark, "models", "tip_forest")
 
 
-def trained_model(spark: SparkSession, source_dir: str, model_path: str | None = None) -> TrainedModel:
-    """The tip model trained on the source folder's canonical trips, trained at most once per process."""
+def _train(spark: SparkSession, source_dir: str, model_path: str | None) -> tuple[TrainedModel, list]:
+    """Trains once per (source, path) in this process; the test report is taken while the split is persisted."""
     path = model_path or default_model_path(spark)
     key = (source_dir, path)
     if key not in _TRAINED:
-        _TRAINED[key] = tip_model.train_tip_model(canonical_trips(spark, source_dir), path)
+        trained = tip_model.train_tip_model(canonical_trips(spark, source_dir), path)
+        report = tip_model.evaluation(trained.model, trained.train, trained.test).collect()
+        trained.release()
+        _TRAINED[key] = (trained, report)
     return _TRAINED[key]
 
 
+def trained_model(spark: SparkSession, source_dir: str, model_path: str | None = None) -> TrainedModel:
+    """The tip model trained on the source folder's canonical trips, trained at most once per process."""
+    return _train(spark, source_dir, model_path)[0]
+
+
 def time_features(spark: SparkSession, source_dir: str) -> DataFrame:
     return features.with_time_features(canonical_trips(spark, source_dir))
 
@@ -54,8 +62,8 @@ def split_sizes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def train_tip_model(spark: SparkSession, source_dir: str, model_path: str | None = None) -> DataFrame:
     """Trains (or reuses) the tip model, saved at ``model_path``, and reports its test metrics."""
-    trained = trained_model(spark, source_dir, model_path)
-    return tip_model.evaluation(trained.model, trained.train, trained.test)
+    _, report = _train(spark, source_dir, model_path)
+    return spark.createDataFrame(report, tip_model.EVALUATION_SCHEMA)
 
 
 def score_test_trips(spark: SparkSession, source_dir: str, model_path: str | None = None) -> DataFrame:

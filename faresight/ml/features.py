@@ -24,6 +24,8 @@ CATEGORIES = {"RateCode": "RateCodeIndex", "PaymentType": "PaymentTypeIndex"}
 LABEL = "TipAmount"
 # Canonical columns that must be present (non-NULL, not NaN) for a model row.
 REQUIRED_INPUTS = ("PickupDateTime", "FareAmount", "PassengerCount", "TripDistance")
+# Every canonical column the model reads.
+MODEL_INPUTS = (*REQUIRED_INPUTS, *CATEGORIES, LABEL)
 
 TIME_FEATURES_SQL = (
     "SELECT *, hour(PickupDateTime) AS PickupHour, dayofweek(PickupDateTime) AS PickupDayOfWeek "
@@ -46,11 +48,13 @@ def time_features_stage() -> SQLTransformer:
 
 
 def indexer_stages() -> list[StringIndexer]:
-    """One label indexer per category: most frequent label 0, ties by label; unseen labels skipped."""
-    return [
-        StringIndexer(inputCol=c, outputCol=out, handleInvalid="skip", stringOrderType="frequencyDesc")
-        for c, out in CATEGORIES.items()
-    ]
+    """The label indexer of both categories, fitted in one pass over the trips.
+
+    Each category gets its own labels: most frequent label 0, ties by label;
+    a row with a label unseen in fitting is skipped.
+    """
+    return [StringIndexer(inputCols=list(CATEGORIES), outputCols=list(CATEGORIES.values()),
+                          handleInvalid="skip", stringOrderType="frequencyDesc")]
 
 
 def assembler_stage() -> VectorAssembler:

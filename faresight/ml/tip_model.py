@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faresight.ml.features import (
-    FEATURES, LABEL, feature_columns, fit_feature_stages, model_rows,
+    FEATURES, LABEL, MODEL_INPUTS, feature_columns, fit_feature_stages, model_rows,
 )
 
 SPLIT_WEIGHTS = (0.7, 0.3)
@@ -127,6 +127,9 @@ def regression_metrics(scored: DataFrame, label: str = LABEL, prediction: str =
     return _error_sums(scored, label, prediction).select("rows", *_metric_columns())
 
 
+EVALUATION_SCHEMA = "train_rows bigint, test_rows bigint, rmse double, mae double, r2 double, baseline_rmse double"
+
+
 def evaluation(model: PipelineModel, train: DataFrame, test: DataFrame) -> DataFrame:
     """One row: training and test model rows, test rmse, mae and r2, and the mean-tip baseline rmse.
 
@@ -146,21 +149,34 @@ def evaluation(model: PipelineModel, train: DataFrame, test: DataFrame) -> DataF
 
 @dataclass
 class TrainedModel:
-    """A fitted tip model with the trips it was trained and tested on."""
+    """A fitted tip model with the trips (model input columns) it was trained and tested on."""
 
     model: PipelineModel
     path: str
     train: DataFrame
     test: DataFrame
+    split: DataFrame
+
+    def release(self) -> None:
+        """Drops the persisted split; train and test stay usable and are recomputed on demand."""
+        self.split.unpersist()
 
 
 def train_tip_model(trips: DataFrame, model_path: str, seed: int = SPLIT_SEED,
                     forest_seed: int = FOREST_SEED) -> TrainedModel:
-    """Splits the trips, fits the whole model on the training part and saves it."""
-    train, test = train_and_test(trips, SPLIT_WEIGHTS, seed)
+    """Splits the trips, fits the whole model on the training part and saves it.
+
+    The split is drawn from whole trips, then only the model's input columns
+    are kept and persisted, so fitting the indexers, the forest's passes and
+    the evaluation read that narrow copy instead of the raw tables.
+    """
+    split = with_split(trips, SPLIT_WEIGHTS, seed).select(*MODEL_INPUTS, "split")
+    split = split.persist(StorageLevel.MEMORY_AND_DISK)
+    train = split.where(F.col("split") == "train").drop("split")
+    test = split.where(F.col("split") == "test").drop("split")
     model = fit_tip_model(train, forest_seed)
     save_model(model, model_path)
-    return TrainedModel(model, model_path, train, test)
+    return TrainedModel(model, model_path, train, test, split)
 
 
 _NODE_SCHEMA = (
@@ -205,7 +221,7 @@ def tree_nodes(spark: SparkSession, model_path: str) -> DataFrame:
     Trees are grouped by id; a tree of depth at most 5 has at most 63 nodes,
     so each group is small whatever the data size.
     """
-    data = spark.read.parquet(f"{model_path.rstrip('/')}/stages/4_*/data")
+    data = spark.read.parquet(f"{model_path.rstrip('/')}/stages/*_RandomForestRegressor*/data")
     nodes = data.select(
         F.col("treeID").alias("tree_id"),
         F.col("nodeData.id").alias("node_id"),

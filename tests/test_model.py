@@ -58,7 +58,7 @@ def test_category_index_ranks_by_count_then_label(spark):
     got = {r["value"]: r["idx"] for r in features.category_index(df).where(F.col("feature") == "RateCode").collect()}
     assert got == {"z": 0.0, "a": 1.0, "b": 2.0}
     fitted = features.fit_feature_stages(df).stages[1]
-    assert list(fitted.labels) == ["z", "a", "b"]
+    assert list(fitted.labelsArray[0]) == ["z", "a", "b"]
 
 
 def test_feature_rows_drop_incomplete_trips(spark):
