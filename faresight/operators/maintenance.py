@@ -180,7 +180,11 @@ def _delete_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         deleted = []
         for uri in batch["object_path"]:
             filesystem, path = fs.FileSystem.from_uri(uri)
-            filesystem.delete_file(path)
+            try:
+                filesystem.delete_file(path)
+            except FileNotFoundError:
+                # A retried task finds files its first attempt already removed.
+                pass
             deleted.append(uri)
         yield batch[batch["object_path"].isin(deleted)]
 
