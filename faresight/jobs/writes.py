@@ -37,6 +37,19 @@ def ingest(spark: SparkSession, source_dir: str, table_path: str, name: str = "t
     return trip_table.write_table(trips, name, table_path)
 
 
+def ingest_csv(spark: SparkSession, landing_root: str, zones_csv: str, table_path: str,
+               name: str = "trips") -> DataFrame:
+    """Whole ingest from fetched CSV files: every era under ``landing_root``, zones from ``zones_csv``."""
+    from faresight.sources.lookups import read_zones_csv
+    from faresight.sources.raw import read_era_csv
+
+    zoned = read_era_csv(spark, landing_root, "C").unionByName(read_era_csv(spark, landing_root, "D"))
+    trips = unified_trips(read_era_csv(spark, landing_root, "A"), read_era_csv(spark, landing_root, "B"),
+                          zoned, read_zones_csv(spark, zones_csv))
+    trip_table.write_lookups(spark, f"{table_path.rstrip('/')}-lookups")
+    return trip_table.write_table(trips, name, table_path)
+
+
 def ingest_trip_history(spark: SparkSession, source_dir: str, table_path: str | None = None,
                         name: str = "trips") -> DataFrame:
     """Whole ingest into ``table_path`` (replaced on a rerun); returns the table read back."""

@@ -78,18 +78,39 @@ def read_raw_table(spark: SparkSession, source_dir: str, layout: Layout) -> Data
 
 
 def read_raw_csv(spark: SparkSession, root: str, layout: Layout, paths: list[str] | None = None) -> DataFrame:
-    """Monthly CSV files of one layout under ``root/year=YYYY/month=MM/``.
-
-    Every data field is read as text with the declared schema, so no type
-    inference pass runs over the data; rows whose field count differs from
-    the header are dropped (a wide row and a short row are both malformed).
-    ``year`` and ``month`` are discovered from the folder names.
+    """Monthly CSV files of one layout under ``root/year=YYYY/month=MM/``, every field as text.
+
+    Files are read as lines, so which rows survive never depends on the
+    columns a query selects. A file's header is its line whose names,
+    ignoring case and a leading byte-order mark, are the layout's columns in
+    any order; fields map to columns by those names. Blank lines and lines
+    whose field count differs from the header's are dropped, and so is every
+    line of a file without a matching header. ``year`` and ``month`` come
+    from the folder names.
     """
-    reader = (
-        spark.read.option("header", True)
-        .option("mode", "DROPMALFORMED")
-        .option("enforceSchema", False)
-        .option("basePath", root)
-        .schema(layout.schema)
-    )
-    return reader.csv(paths or [root])
+    from faresight.functions.csv_text import field_count, fields, header_names, is_blank
+    from faresight.operators.decode import broadcast_if_small
+
+    text = spark.read.option("basePath", root).text(paths or [root]).select(
+        F.col("value").alias("line"), F.col("_metadata.file_path").alias("file_path"),
+        F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month"))
+    keys = F.transform(header_names(F.col("line")), lambda n: F.lower(n))
+    expected = F.array_sort(F.array(*[F.lit(c.lower()) for c in layout.columns]))
+    is_header = F.array_sort(keys) == expected
+    headers = text.where(is_header).groupBy("file_path").agg(F.first(keys).alias("header_keys"))
+    data = text.where(~is_header & ~is_blank(F.col("line"))).join(broadcast_if_small(headers), "file_path")
+    data = data.where(field_count(F.col("line")) == F.size("header_keys")).withColumn("fields", fields(F.col("line")))
+    cols = [
+        F.element_at(F.col("fields"), F.array_position(F.col("header_keys"), c.lower()).cast("int")).alias(c)
+        for c in layout.columns
+    ]
+    return data.select(*cols, "year", "month")
+
+
+def read_era_csv(spark: SparkSession, root: str, era: str) -> DataFrame:
+    """The CSV files of one era under a landing tree holding every month of every era.
+
+    The era's months are selected on the folder columns, so other eras'
+    folders are pruned before any file is opened.
+    """
+    return read_raw_csv(spark, root, layout_for_era(era)).where(era_of("year", "month") == era)
