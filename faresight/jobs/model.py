@@ -87,6 +87,11 @@ def tree_nodes(spark: SparkSession, source_dir: str, model_path: str | None = No
     return tip_model.tree_nodes(spark, trained.path)
 
 
+def tip_feature_importance(spark: SparkSession, source_dir: str, model_path: str | None = None) -> DataFrame:
+    """How much each feature contributes to the trained forest's splits."""
+    return tip_model.feature_importance(trained_model(spark, source_dir, model_path).model)
+
+
 def save_and_reload_tip_model(spark: SparkSession, source_dir: str, model_path: str | None = None) -> DataFrame:
     """Saves the model over its path again, loads it back and scores the test trips with both."""
     trained = trained_model(spark, source_dir, model_path)

@@ -128,7 +128,9 @@ def vacuum_table(spark: SparkSession, source_dir: str, now: str = "2018-05-25 00
     candidates = table_log.vacuum_candidates(log, objects, now, retention_hours)
     if dry_run:
         return candidates
-    return maintenance.delete_objects(candidates, table_log.TABLE_ROOT)
+    record = run_folder(spark, "vacuum") + "/deleted"
+    maintenance.delete_objects(candidates, table_log.TABLE_ROOT).write.mode("errorifexists").parquet(record)
+    return spark.read.schema(candidates.schema).parquet(record)
 
 
 def quarantine_bad_trips(spark: SparkSession, source_dir: str, out_path: str | None = None) -> DataFrame:

@@ -179,6 +179,14 @@ def train_tip_model(trips: DataFrame, model_path: str, seed: int = SPLIT_SEED,
     return TrainedModel(model, model_path, train, test, split)
 
 
+def feature_importance(model: PipelineModel) -> DataFrame:
+    """The forest's importance of each of the seven features (they sum to 1), largest first."""
+    forest_model = model.stages[-1]
+    spark = SparkSession.getActiveSession()
+    rows = [(name, float(v)) for name, v in zip(FEATURES, forest_model.featureImportances.toArray())]
+    return spark.createDataFrame(rows, "feature string, importance double").orderBy(F.col("importance").desc())
+
+
 _NODE_SCHEMA = (
     "tree_id int, node_id int, depth int, is_leaf boolean, feature int, "
     "threshold double, categories array<double>, prediction double"

@@ -177,3 +177,10 @@ def test_score_month_uses_the_saved_model(spark, sf_tiny, trained):
     out = model_jobs.score_month_trips(spark, sf_tiny, 2017, 12, trained.path)
     assert "prediction" in out.columns and "features" not in out.columns
     assert os.path.isdir(trained.path.replace("file:", ""))
+
+
+def test_feature_importance_covers_every_feature(trained):
+    rows = tip_model.feature_importance(trained.model).collect()
+    assert sorted(r["feature"] for r in rows) == sorted(features.FEATURES)
+    assert sum(r["importance"] for r in rows) == pytest.approx(1.0)
+    assert [r["importance"] for r in rows] == sorted((r["importance"] for r in rows), reverse=True)
