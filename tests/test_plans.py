@@ -39,6 +39,7 @@ def test_month_filter_prunes_table_partitions(spark, sf_tiny, tmp_path):
     table = writes.ingest(spark, sf_tiny, str(tmp_path / "trips"), "trips_plan_test")
     plan = _plan(trip_stats.pickup_heatmap(table))
     assert "PartitionFilters: [isnotnull(year" in plan and "(year" in plan
+    assert "GreaterThanOrEqual(PickupLongitude" in plan and "LessThanOrEqual(PickupLatitude" in plan
     scanned = table.where((F.col("year") == 2014) & (F.col("month") == 2))
     assert len(scanned.inputFiles()) < len(table.inputFiles())
 
