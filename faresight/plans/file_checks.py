@@ -55,12 +55,12 @@ def era_assignment(landed: DataFrame) -> DataFrame:
 
 
 def expected_names(era: Column) -> Column:
-    """Lower-cased expected raw column names of an era, in file order."""
-    out = None
+    """Lower-cased expected raw column names of an era, in file order (one map literal, looked up)."""
+    entries = []
     for code in ("A", "B", "C", "D"):
-        names = F.array(*[F.lit(c.lower()) for c in layout_for_era(code).columns])
-        out = F.when(era == code, names) if out is None else out.when(era == code, names)
-    return out
+        names = ", ".join(f"'{c.lower()}'" for c in layout_for_era(code).columns)
+        entries.append(f"'{code}', array({names})")
+    return F.try_element_at(F.expr(f"map({', '.join(entries)})"), era)
 
 
 def header_status(header: Column, era: Column) -> Column:

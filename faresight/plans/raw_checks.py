@@ -51,15 +51,17 @@ def duplicate_trip_report(raw_by_era: dict[str, DataFrame]) -> DataFrame:
 def cast_failures(raw: DataFrame, era: str) -> DataFrame:
     """Failures per checked column of one raw table, in one aggregate pass.
 
-    Every column's failure count and smallest failing text are computed
-    together; the one-row result is then turned into one row per column.
+    Each value's cast is tested once per row; every column's failure count
+    and smallest failing text are then aggregated together, and the one-row
+    result is turned into one row per column.
     """
     casts = checked_casts(era)
+    flags = [f"{cast_fails_sql(col, cast)} AS f{i}" for i, (col, cast) in enumerate(casts.items())]
+    values = [f"{quote(col)} AS v{i}" for i, col in enumerate(casts)]
     aggs = []
-    for i, (col, cast) in enumerate(casts.items()):
-        fails = cast_fails_sql(col, cast)
-        aggs += [f"count_if({fails}) AS n{i}", f"min(CASE WHEN {fails} THEN {quote(col)} END) AS e{i}"]
-    totals = raw.selectExpr(*aggs)
+    for i in range(len(casts)):
+        aggs += [f"count_if(f{i}) AS n{i}", f"min(CASE WHEN f{i} THEN v{i} END) AS e{i}"]
+    totals = raw.selectExpr(*flags, *values).selectExpr(*aggs)
     structs = ", ".join(
         f"named_struct('column_name', '{col}', 'failures', n{i}, 'example', e{i})" for i, col in enumerate(casts))
     return totals.selectExpr(f"'{era}' AS era", f"inline(array({structs}))").where(F.col("failures") > 0)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faresight.functions.casts import DECIMAL_PATTERN, INTEGER_PATTERN, to_ts
+from faresight.functions.casts import DECIMAL_PATTERN, INTEGER_PATTERN, quote, to_ts
 from faresight.functions.csv_text import field_count, fields, header_names, is_blank
 from faresight.operators.decode import BROADCAST_LIMIT_BYTES, estimated_bytes
 from faresight.operators.harmonize import harmonize_legacy, harmonize_tpep, harmonize_zoned
@@ -90,10 +90,10 @@ def well_formed_lines(lines: DataFrame) -> DataFrame:
 def _raw_layout_rows(parsed: DataFrame, layout, eras: tuple[str, ...]) -> DataFrame:
     """Parsed lines of some eras projected onto a raw layout by header name (any case)."""
     cols = [
-        F.element_at(F.col("fields"), F.array_position(F.col("header_keys"), c.lower()).cast("int")).alias(c)
+        f"element_at(fields, CAST(array_position(header_keys, '{c.lower()}') AS INT)) AS {quote(c)}"
         for c in layout.columns
     ]
-    return parsed.where(F.col("era").isin(*eras)).select(
+    return parsed.where(F.col("era").isin(*eras)).selectExpr(
         *cols, "year", "month", "file_path", "line_no")
 
 
