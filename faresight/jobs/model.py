@@ -16,7 +16,7 @@ from faresight.sources.locations import warehouse_path
 from faresight.sources.tables import whatif_requests
 from faresight.sources.trips import canonical_trips
 
-_TRAINED: dict[tuple[str, str], tuple[TrainedModel, list]] = {}
+_TRAINED: dict[tuple[str, str, str], tuple[TrainedModel, list]] = {}
 
 
 def default_model_path(spark: SparkSession) -> str:
@@ -26,7 +26,7 @@ def default_model_path(spark: SparkSession) -> str:
 def _train(spark: SparkSession, source_dir: str, model_path: str | None) -> tuple[TrainedModel, list]:
     """Trains once per (source, path) in this process; the test report is taken while the split is persisted."""
     path = model_path or default_model_path(spark)
-    key = (source_dir, path)
+    key = (spark.sparkContext.applicationId, source_dir, path)
     if key not in _TRAINED:
         trained = tip_model.train_tip_model(canonical_trips(spark, source_dir), path)
         report = tip_model.evaluation(trained.model, trained.train, trained.test).collect()

@@ -1,6 +1,6 @@
 """The tip model: a reproducible split, a regression forest, scoring and checks.
 
-Training follows the feature contract of :mod:`faresight.ml.features`:
+Training follows the feature rules of :mod:`faresight.ml.features`:
 indexes are fitted on every training trip, then trips missing an input or
 the label are dropped and the forest is fitted on what remains. The fitted
 stages are saved together as one ``PipelineModel``, so scoring a table, a
