@@ -86,7 +86,7 @@ def materialize_trip_dataset(spark: SparkSession, source_dir: str, dataset_path:
                              cache: bool = True) -> DataFrame:
     """Writes the trips to one path, registers it, compacts it, dry-runs then runs clean-up, caches it."""
     path = dataset_path or run_folder(spark, "dataset") + "/trips"
-    trip_table.overwrite_months(canonical_trips(spark, source_dir), path)
+    trip_table.write_dataset(canonical_trips(spark, source_dir), path)
     trip_table.register_table(spark, name, path)
     maintenance.compact(spark, name, path, target_bytes)
     maintenance.vacuum(spark, name, path, dry_run=True).count()

@@ -48,8 +48,10 @@ def _normalize_text(path: str) -> str:
     return path
 
 
-def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """Every Parquet file under ``root`` with size, modification time and partition.
+def list_files(spark: SparkSession, root: str, pattern: str = "*.parquet") -> DataFrame:
+    """Every file under ``root`` matching ``pattern`` with size, modification time and partition.
+
+    With ``pattern="*.csv"`` it is the inventory of landed trip files.
 
     Only file metadata is read. Spark's listing skips names starting with
     '_' or '.', so commit markers and staging folders never appear; a file
@@ -57,7 +59,7 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     """
     listing = (
         spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.parquet").option("ignoreMissingFiles", "true").load(root)
+        .option("pathGlobFilter", pattern).option("ignoreMissingFiles", "true").load(root)
         .select(normalize_uri(F.col("path")).alias("path"), F.col("length").alias("size_bytes"),
                 F.col("modificationTime").alias("modified_at"))
     )

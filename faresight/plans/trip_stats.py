@@ -163,12 +163,13 @@ def payment_mix_by_month(trips: DataFrame) -> DataFrame:
     """Share of each payment type within its folder month.
 
     Counted per (year, month, PaymentType) first; the month totals are then
-    summed over that small result, never over trips.
+    summed over that small result, never over trips, and broadcast back: there
+    is at most one total per folder month.
     """
     counts = trips.groupBy("year", "month", "PaymentType").agg(F.count(F.lit(1)).alias("trips"))
     totals = counts.groupBy("year", "month").agg(F.sum("trips").alias("_month_trips"))
     return (
-        counts.join(totals, ["year", "month"])
+        counts.join(F.broadcast(totals), ["year", "month"])
         .select("year", "month", "PaymentType", "trips", (F.col("trips") / F.col("_month_trips")).alias("share"))
     )
 

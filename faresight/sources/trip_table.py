@@ -68,6 +68,11 @@ def register_table(spark: SparkSession, name: str, path: str, fmt: str = "parque
     return spark.table(name)
 
 
+def write_dataset(df: DataFrame, path: str, fmt: str = "parquet") -> None:
+    """Replaces the whole dataset at ``path`` (one destination), partitioned by year and month."""
+    _rebalanced(df).write.mode("overwrite").format(fmt).partitionBy(*PARTITION_COLUMNS).save(path)
+
+
 def overwrite_months(df: DataFrame, path: str) -> None:
     """Replaces exactly the (year, month) partitions present in ``df``; others stay untouched."""
     (

@@ -167,3 +167,13 @@ def test_month_manifest_covers_every_month(spark, tmp_path):
     assert manifest.count() == 108
     first = manifest.where((F.col("year") == 2009) & (F.col("month") == 1)).first()
     assert first["url"].endswith("trips_2009-01.csv") and first["dest"].endswith("year=2009/month=01/yellow-2009-01.csv")
+
+
+def test_file_inventory_lists_landed_csv_with_partitions(spark, tmp_path):
+    for year, month in ((2009, 1), (2017, 12)):
+        folder = tmp_path / f"year={year}" / f"month={month:02d}"
+        folder.mkdir(parents=True)
+        (folder / f"yellow-{year}-{month:02d}.csv").write_text("a,b\n1,2\n")
+    (tmp_path / "_SUCCESS").write_text("")
+    rows = {(r["year"], r["month"], r["size_bytes"]) for r in maintenance.list_files(spark, str(tmp_path), "*.csv").collect()}
+    assert rows == {(2009, 1, 8), (2017, 12, 8)}
