@@ -17,6 +17,18 @@ SQL_DIR = Path(__file__).parent / "sql"
 PACKAGE_DIR = Path(__file__).parent.parent
 
 
+# Queries whose result is, by design, exactly the result of another statement:
+# the ingest jobs read back the canonical trips they wrote, and the streams end
+# with what their batch counterparts compute.
+SAME_RESULT = {
+    "ingest_trip_history": "unified_trips",
+    "resume_trip_ingest": "unified_trips",
+    "materialize_trip_dataset": "unified_trips",
+    "stream_ingest_zoned_trips": "harmonize_zoned_trips",
+    "stream_trips_by_month": "trips_by_month_all",
+}
+
+
 def _files() -> dict[str, Path]:
     return {p.stem: p for p in sorted(PACKAGE_DIR.glob("*/sql/*.sql"))}
 
@@ -25,7 +37,13 @@ def available() -> list[str]:
     return sorted(name for name in _files() if name != "canonical_trips")
 
 
+def with_same_result() -> list[str]:
+    """Every query name that has a statement, directly or through :data:`SAME_RESULT`."""
+    return sorted(set(available()) | set(SAME_RESULT))
+
+
 def reference_sql(name: str) -> str:
+    name = SAME_RESULT.get(name, name)
     lines = _files()[name].read_text().strip().rstrip(";").splitlines()
     while lines and lines[0].lstrip().startswith("--"):
         lines.pop(0)

@@ -115,10 +115,14 @@ def in_months(months: list[tuple[int, int]]):
 
 
 def create_partitioned_table(spark: SparkSession, name: str, path: str, schema) -> None:
-    """Registers a Parquet table partitioned by year and month at ``path`` unless it exists."""
+    """Registers ``name`` as the Parquet table partitioned by year and month at ``path``.
+
+    Any earlier registration of the name is replaced (the files stay), so the
+    name never points at another run's folder.
+    """
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet "
-              f"PARTITIONED BY (year, month) LOCATION '{path}'")
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet PARTITIONED BY (year, month) LOCATION '{path}'")
 
 
 def resume_ingest(trips: DataFrame, name: str, path: str, progress_path: str,

@@ -177,3 +177,11 @@ def test_file_inventory_lists_landed_csv_with_partitions(spark, tmp_path):
     (tmp_path / "_SUCCESS").write_text("")
     rows = {(r["year"], r["month"], r["size_bytes"]) for r in maintenance.list_files(spark, str(tmp_path), "*.csv").collect()}
     assert rows == {(2009, 1, 8), (2017, 12, 8)}
+
+
+def test_resume_into_a_new_folder_never_reads_an_old_one(spark, canonical, tmp_path):
+    first = trip_table.resume_ingest(canonical.where(F.col("year") == 2009), "trips_resume_reuse",
+                                     str(tmp_path / "a"), str(tmp_path / "a-progress"))
+    assert first.count() == canonical.where(F.col("year") == 2009).count()
+    second = trip_table.resume_ingest(canonical, "trips_resume_reuse", str(tmp_path / "b"), str(tmp_path / "b-progress"))
+    assert _fingerprint(second) == _fingerprint(canonical)
