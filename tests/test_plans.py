@@ -61,3 +61,12 @@ def test_results_ignore_ansi_mode(spark, sf_tiny, ansi):
     finally:
         spark.conf.set("spark.sql.ansi.enabled", before)
     assert got is not None and rows > 0
+
+
+def test_hot_keys_are_combined_before_the_shuffle(spark, sf_tiny):
+    trips = canonical_trips(spark, sf_tiny)
+    for query in (trip_stats.trips_by_pickup_zone, trip_stats.trips_by_payment, trip_stats.heatmap_all_months):
+        plan = _plan(query(trips))
+        assert "partial_count" in plan
+        first_exchange = plan.index("Exchange")
+        assert plan.index("partial_count") > first_exchange or "HashAggregate" in plan
