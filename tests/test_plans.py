@@ -68,5 +68,7 @@ def test_hot_keys_are_combined_before_the_shuffle(spark, sf_tiny):
     for query in (trip_stats.trips_by_pickup_zone, trip_stats.trips_by_payment, trip_stats.heatmap_all_months):
         plan = _plan(query(trips))
         assert "partial_count" in plan
-        first_exchange = plan.index("Exchange")
-        assert plan.index("partial_count") > first_exchange or "HashAggregate" in plan
+        # The plan's overview lists operators top-down: an aggregate sits below the shuffle.
+        overview = plan.split("\n\n")[0].splitlines()
+        shuffle = next(i for i, line in enumerate(overview) if "+- Exchange (" in line)
+        assert any("HashAggregate" in line for line in overview[shuffle + 1:])
