@@ -95,3 +95,24 @@ def test_what_if_stream_scores_each_request_once(spark, sf_tiny, tmp_path):
     assert again.count() == got.count() == expected.count()
     assert again.select("request_id").distinct().count() == again.count()
     assert _rows(again, ["request_id", "PaymentType", "FareAmount", "prediction"]) == _rows(expected)
+
+
+def test_monthly_counts_restore_state_across_drops(spark, sf_tiny, tmp_path):
+    from faresight.sources.raw import LAYOUTS
+
+    source = tmp_path / "source"
+    tables = {layout.table: read_raw_table(spark, sf_tiny, layout) for layout in LAYOUTS}
+    for table, raw in tables.items():
+        raw.where(F.col("month") <= 6).write.parquet(str(source / f"{table}.parquet"))
+    spark.read.parquet(f"{sf_tiny}/taxi_zones.parquet").write.parquet(str(source / "taxi_zones.parquet"))
+    output, checkpoint = str(tmp_path / "counts"), str(tmp_path / "checkpoint")
+    first = streams.trips_by_month_stream(spark, str(source), output, checkpoint)
+    before = {(r["year"], r["month"]): r["trips"] for r in first.collect()}
+    assert {month for _, month in before} <= set(range(1, 7))
+    for table, raw in tables.items():
+        raw.where(F.col("month") > 6).write.mode("append").parquet(str(source / f"{table}.parquet"))
+    second = streams.trips_by_month_stream(spark, str(source), output, checkpoint)
+    expected = trip_stats.trips_by_month_all(canonical_trips(spark, sf_tiny))
+    assert _rows(second) == _rows(expected)
+    after = {(r["year"], r["month"]): r["trips"] for r in second.collect()}
+    assert all(after[k] >= v for k, v in before.items())
