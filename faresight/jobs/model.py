@@ -101,9 +101,14 @@ def save_and_reload_tip_model(spark: SparkSession, source_dir: str, model_path:
 
 
 def feature_preview(spark: SparkSession, source_dir: str, fit_rows: int = 20, show_rows: int = 10) -> DataFrame:
-    """Feature stages fitted on ``fit_rows`` training trips, applied to ``show_rows`` of them."""
+    """Feature stages fitted on ``fit_rows`` training trips, applied to ``show_rows`` of them.
+
+    The sample is taken once (a limit may pick other rows each time it runs),
+    so the stages are fitted and shown on the same trips.
+    """
     train, _ = tip_model.train_and_test(canonical_trips(spark, source_dir))
-    sample = features.model_rows(train).limit(fit_rows)
+    picked = features.model_rows(train).limit(fit_rows)
+    sample = spark.createDataFrame(picked.collect(), picked.schema)
     stages = features.fit_feature_stages(sample)
     return stages.transform(sample).limit(show_rows).select(
         "PickupDateTime", "RateCode", "PaymentType", *features.feature_columns(), features.LABEL)
