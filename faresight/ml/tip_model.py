@@ -109,12 +109,13 @@ def _error_sums(scored: DataFrame, label: str, prediction: str) -> DataFrame:
 
 
 def _metric_columns() -> list[Column]:
+    """rmse, mae and r2 from the error sums; NULL, never an error, when there are no rows."""
     n = F.col("rows")
-    sst = F.col("_syy") - F.col("_sy") * F.col("_sy") / n
+    sst = F.col("_syy") - F.try_divide(F.col("_sy") * F.col("_sy"), n)
     return [
-        F.sqrt(F.col("_sse") / n).alias("rmse"),
-        (F.col("_sae") / n).alias("mae"),
-        F.when(sst > 0, 1 - F.col("_sse") / sst).alias("r2"),
+        F.sqrt(F.try_divide(F.col("_sse"), n)).alias("rmse"),
+        F.try_divide(F.col("_sae"), n).alias("mae"),
+        F.when(sst > 0, 1 - F.try_divide(F.col("_sse"), sst)).alias("r2"),
     ]
 
 
@@ -141,7 +142,7 @@ def evaluation(model: PipelineModel, train: DataFrame, test: DataFrame) -> DataF
     mean = float(stats["mean"]) if stats["mean"] is not None else None
     sums = _error_sums(score(model, test), LABEL, "prediction")
     n, m = F.col("rows"), F.lit(mean).cast("double")
-    baseline = F.sqrt((F.col("_syy") - 2 * m * F.col("_sy") + n * m * m) / n)
+    baseline = F.sqrt(F.try_divide(F.col("_syy") - 2 * m * F.col("_sy") + n * m * m, n))
     return sums.select(
         F.lit(int(stats["n"])).cast("bigint").alias("train_rows"), F.col("rows").alias("test_rows"),
         *_metric_columns(), baseline.alias("baseline_rmse"))

@@ -184,3 +184,17 @@ def test_feature_importance_covers_every_feature(trained):
     assert sorted(r["feature"] for r in rows) == sorted(features.FEATURES)
     assert sum(r["importance"] for r in rows) == pytest.approx(1.0)
     assert [r["importance"] for r in rows] == sorted((r["importance"] for r in rows), reverse=True)
+
+
+def test_metrics_of_no_rows_are_null_even_in_ansi_mode(spark):
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
+        empty = spark.createDataFrame([], "TipAmount double, prediction double")
+        row = tip_model.regression_metrics(empty).first()
+        two = spark.createDataFrame([(1.0, 2.0), (3.0, 2.5)], "TipAmount double, prediction double")
+        got = tip_model.regression_metrics(two).first()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+    assert row["rows"] == 0 and row["rmse"] is None and row["mae"] is None and row["r2"] is None
+    assert got["rmse"] == pytest.approx(0.625 ** 0.5) and got["mae"] == 0.75 and got["r2"] == pytest.approx(0.375)
