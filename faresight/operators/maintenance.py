@@ -111,7 +111,7 @@ def compact(spark: SparkSession, name: str, root: str, target_bytes: int = DEFAU
     rows = spark.table(name).where(cond)
     piece_of = F.create_map(*[x for (y, m), k in pieces.items() for x in (F.lit(f"{y}-{m}"), F.lit(k))])
     bucket = F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]),
-                    F.element_at(piece_of, F.concat_ws("-", "year", "month")))
+                    F.try_element_at(piece_of, F.concat_ws("-", "year", "month")))
     out = rows.withColumn("_piece", bucket).repartition(sum(pieces.values()), "year", "month", "_piece").drop("_piece")
     out.write.mode("errorifexists").format("parquet").partitionBy("year", "month").save(target)
     before = rows.groupBy("year", "month").count().withColumnRenamed("count", "_before")
