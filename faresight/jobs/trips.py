@@ -149,3 +149,7 @@ def duplicate_trip_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def cast_failure_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return raw_checks.cast_failure_report(_raw_by_era(spark, source_dir))
+
+
+def trip_duration_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    return trip_stats.trip_duration_check(canonical_trips(spark, source_dir))

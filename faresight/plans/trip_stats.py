@@ -245,3 +245,25 @@ def fare_total_check(trips: DataFrame, tolerance: float = 0.005) -> DataFrame:
         F.count(F.when(off, 1)).alias("off"),
         F.coalesce(F.sum(F.when(off, diff)), F.lit(0.0)).alias("off_amount"),
     )
+
+
+def wall_seconds(ts: F.Column) -> F.Column:
+    """Seconds of a zone-less time since 1970-01-01 00:00:00 on the same wall clock."""
+    days = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("bigint")
+    return days * 86400 + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
+
+
+def trip_duration_check(trips: DataFrame) -> DataFrame:
+    """Per folder month: trips with both times, those whose drop-off precedes the pickup, and the
+    mean duration in minutes of the others.
+
+    Durations are whole seconds between the zone-less wall-clock times,
+    counted from calendar days and time of day, so a daylight-saving change
+    in the session time zone never shifts them.
+    """
+    seconds = wall_seconds(F.col("DropOffDateTime")) - wall_seconds(F.col("PickupDateTime"))
+    return trips.groupBy("year", "month").agg(
+        F.count(seconds).alias("timed"),
+        F.count(F.when(seconds < 0, 1)).alias("negative"),
+        F.avg(F.when(seconds >= 0, seconds / 60.0)).alias("avg_minutes"),
+    )
