@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from faresight.llm.exact_duplicates import mark_exact_duplicates
 from faresight.llm.quality_rules import fit_quality_trees, judge_quality
+from faresight.llm.queries import pack_documents
+from faresight.llm.source_mix import mix_sources, mixed_texts
 from faresight.sources.locations import warehouse_path
 from faresight.sources.tables import read_source
 
@@ -27,9 +29,21 @@ def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str)
     return mark_exact_duplicates(docs).where("kept").select(*docs.columns)
 
 
+def mix_by_source(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
+    """The texts of the mix: parts of documents, each as often as its source's weight asks."""
+    return mixed_texts(mix_sources(docs), docs.columns)
+
+
+def pack_batches(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
+    """The place of every token in padded training batches."""
+    return pack_documents(docs)
+
+
 STAGES = [
     ("quality rules", drop_low_quality),
     ("exact duplicates", drop_exact_duplicates),
+    ("source mix", mix_by_source),
+    ("packing", pack_batches),
 ]
 
 

@@ -2,12 +2,42 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from faresight.llm.exact_duplicates import mark_exact_duplicates
+from faresight.llm.histogram_shards import shard_documents
+from faresight.llm.length_buckets import pack
 from faresight.llm.quality_rules import fit_quality_trees, judge_quality
+from faresight.llm.source_mix import mix_sources
+from faresight.llm.token_counts import count_tokens, token_count
 from faresight.sources.tables import read_source
 
+TOKENIZER = "byte_bpe_50k.json"
+
+
+def _tokenizer_path() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+
+
+def token_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Count the bytes and tokens of every document and mark those over 1,024 tokens."""
+    documents = read_source(spark, source_dir, "documents")
+    return count_tokens(documents.select("doc_id", "text"), _tokenizer_path()).drop("text")
+
+
+def packed_batches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Place the tokens of every document in padded training batches."""
+    return pack_documents(read_source(spark, source_dir, "documents").select("doc_id", "text"))
+
+
+def pack_documents(documents: DataFrame) -> DataFrame:
+    """Batches for texts counted in tokens; the texts themselves stay behind."""
+    counted = documents.withColumn("text", token_count(documents.sparkSession, documents["text"], _tokenizer_path()))
+    return pack(counted.withColumnRenamed("text", "n_tokens"), F.col("n_tokens"))
+
 
 def quality_rules(spark: SparkSession, source_dir: str) -> DataFrame:
     """Judge every document by counted facts, fixed limits and trees trained on the labelled ones."""
@@ -20,3 +50,23 @@ def exact_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Group documents with equal texts and mark the one of each group that stays."""
     documents = read_source(spark, source_dir, "documents")
     return mark_exact_duplicates(documents.select("doc_id", "text")).drop("text")
+
+
+def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Deal all documents into 16 shards of nearly equal bytes."""
+    sharded = shard_documents(read_source(spark, source_dir, "documents").select("doc_id", "text"), n_shards=16)
+    return sharded.select(
+        "doc_id",
+        "size",
+        F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mix the words of all documents so that their sources weigh 5, 2 and 1 in turn."""
+    mixed = mix_sources(read_source(spark, source_dir, "documents").select("doc_id", "text", "source"))
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "spans")
