@@ -11,6 +11,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from faresight.llm.exact_duplicates import mark_exact_duplicates
+from faresight.llm.near_duplicates import near_duplicate_classes
 from faresight.llm.quality_rules import fit_quality_trees, judge_quality
 from faresight.llm.queries import pack_documents
 from faresight.llm.source_mix import mix_sources, mixed_texts
@@ -29,6 +30,11 @@ def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str)
     return mark_exact_duplicates(docs).where("kept").select(*docs.columns)
 
 
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
+    """One document of each class of near duplicates."""
+    return near_duplicate_classes(docs).where("kept").select(*docs.columns)
+
+
 def mix_by_source(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """The texts of the mix: parts of documents, each as often as its source's weight asks."""
     return mixed_texts(mix_sources(docs), docs.columns)
@@ -42,6 +48,7 @@ def pack_batches(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataF
 STAGES = [
     ("quality rules", drop_low_quality),
     ("exact duplicates", drop_exact_duplicates),
+    ("near duplicates", drop_near_duplicates),
     ("source mix", mix_by_source),
     ("packing", pack_batches),
 ]

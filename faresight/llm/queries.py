@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from faresight.llm.exact_duplicates import mark_exact_duplicates
 from faresight.llm.histogram_shards import shard_documents
 from faresight.llm.length_buckets import pack
+from faresight.llm.near_duplicates import near_duplicate_classes
 from faresight.llm.quality_rules import fit_quality_trees, judge_quality
 from faresight.llm.source_mix import mix_sources
 from faresight.llm.token_counts import count_tokens, token_count
@@ -70,3 +71,9 @@ def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mix the words of all documents so that their sources weigh 5, 2 and 1 in turn."""
     mixed = mix_sources(read_source(spark, source_dir, "documents").select("doc_id", "text", "source"))
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "spans")
+
+
+def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Group documents whose texts are at least 80 % similar and mark the one of each group that stays."""
+    documents = read_source(spark, source_dir, "documents")
+    return near_duplicate_classes(documents.select("doc_id", "text")).drop("text")
