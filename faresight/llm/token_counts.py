@@ -16,7 +16,6 @@ import re
 import sys
 import unicodedata
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +27,10 @@ from tokenizers import Tokenizer
 from faresight.llm.frames import column, columns_except
 
 PRE_TOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-GROUP_CHARS = 1 << 19
-CACHED_PIECES = 400_000
+#: Letters from U+0378 on; below, every character has long been assigned.
+_RARE = re.compile("[\u0378-\U0010ffff]")
+CACHED = 500_000
+UNSPLIT = 1 << 60
 
 
 def whole_tokens(tokenizer: Tokenizer) -> list[str]:
@@ -49,46 +50,64 @@ def _unsettled() -> re.Pattern:
     return re.compile("[" + "".join(f"\\U{a[0]:08x}-\\U{a[-1]:08x}" for a in runs) + "]")
 
 
+def _byte_letters() -> dict[int, str]:
+    """The letter that stands for each byte in a byte-level vocabulary: itself if visible, else one from U+0100 on."""
+    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    hidden = [b for b in range(256) if b not in visible]
+    return {b: chr(b) for b in visible} | {b: chr(256 + i) for i, b in enumerate(hidden)}
+
+
+class _Costs(dict):
+    """Costs by string; a missing one is computed and kept until there are too many."""
+
+    def __init__(self, cost, known=()):
+        super().__init__(known)
+        self.cost, self.known = cost, known
+
+    def __missing__(self, string: str) -> int:
+        if len(self) >= CACHED + len(self.known):
+            self.clear()
+            self.update(self.known)
+        found = self[string] = self.cost(string)
+        return found
+
+
 class TokenCounter:
-    """Counts the tokens of texts; the cache holds the cost of pre-tokens seen before."""
+    """Counts the tokens of texts, keeping the costs of strings seen before.
+
+    A pre-token never runs on over a space that follows a visible character,
+    so a text is split at its spaces, and the pattern has to find the
+    pre-tokens of each distinct stretch only once.
+    """
 
     def __init__(self, definition: str, whole: list[str]):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.whole = dict.fromkeys(whole, 1)
-        self.costs = dict(self.whole)
         special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.special = re.compile("|".join(special) or r"(?!)")
+        self.letters = _byte_letters()
+        self.pieces = _Costs(self._merged, dict.fromkeys(whole, 1))
+        self.stretches = _Costs(self._stretch)
+
+    def _merged(self, piece: str) -> int:
+        return len(self.tokenizer.model.tokenize(piece.encode().decode("latin-1").translate(self.letters)))
+
+    def _split(self, text: str) -> int:
+        return sum(map(self.pieces.__getitem__, PRE_TOKEN.findall(text)))
+
+    def _stretch(self, after_space: str) -> int:
+        """The cost of a space and what follows it, or UNSPLIT if the next space does not follow a visible character."""
+        return self._split(" " + after_space) if after_space and not after_space[-1].isspace() else UNSPLIT
 
-    def _encoded(self, texts: list[str]) -> list[int]:
-        return [len(e.ids) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _one_by_one(self, text: str) -> bool:
-        return bool(self.special.search(text)) or not text.isascii() and bool(_unsettled().search(text))
-
-    def _count_group(self, texts: list[str]) -> list[int]:
-        pieces = [PRE_TOKEN.findall(text) for text in texts]
-        unknown = list(set(chain.from_iterable(pieces)) - self.costs.keys())
-        if len(self.costs) + len(unknown) > CACHED_PIECES + len(self.whole):
-            self.costs = dict(self.whole)
-            unknown = list(set(chain.from_iterable(pieces)) - self.costs.keys())
-        self.costs.update(zip(unknown, self._encoded(unknown), strict=True))
-        return [sum(map(self.costs.__getitem__, p)) for p in pieces]
-
-    def count(self, texts: list[str | None]) -> list[int]:
-        counts, group, chars = [0] * len(texts), [], 0
-        for i, text in enumerate(texts):
-            if text and self._one_by_one(text):
-                counts[i] = self._encoded([text])[0]
-            elif text:
-                group.append(i)
-                chars += len(text)
-            if group and (chars >= GROUP_CHARS or i == len(texts) - 1):
-                for j, n in zip(group, self._count_group([texts[j] for j in group]), strict=True):
-                    counts[j] = n
-                group, chars = [], 0
-        return counts
+    def count(self, text: str | None) -> int:
+        if not text:
+            return 0
+        if self.special.search(text) or _RARE.search(text) and _unsettled().search(text):
+            return len(self.tokenizer.encode(text, add_special_tokens=False).ids)
+        first, *others = text.split(" ")
+        total = sum(map(self.stretches.__getitem__, others))
+        return self._split(text) if total >= UNSPLIT or first[-1:].isspace() else total + self._split(first)
 
 
 _counters: dict[int, TokenCounter] = {}
@@ -113,7 +132,7 @@ def token_count(spark: SparkSession, text: Column, tokenizer_path: str) -> Colum
         if name not in _counters:
             _counters.clear()
             _counters[name] = TokenCounter(*shared.value)
-        return pa.array(_counters[name].count(texts.to_pylist()), type=pa.int64())
+        return pa.array([_counters[name].count(x) for x in texts.to_pylist()], type=pa.int64())
 
     return count(text)
 

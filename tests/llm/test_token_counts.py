@@ -15,10 +15,10 @@ COUNTER = TokenCounter(LIBRARY.to_str(), whole_tokens(LIBRARY))
 PARTS = st.sampled_from([" ", "  ", "\n", "\t\n ", "it's", "I'LL", "don't", "<|endoftext|>", "naïve", "日本", "12", "½", "…", "՘", "", " ", "\x1c", "x" * 50])
 
 
-@settings(max_examples=400, deadline=None)
+@settings(max_examples=3000, deadline=None)
 @given(st.lists(PARTS | st.text(max_size=6), max_size=12).map("".join))
 def test_any_text_counts_as_the_library_counts_it(text):
-    assert COUNTER.count([text]) == [len(LIBRARY.encode(text).ids)]
+    assert COUNTER.count(text) == len(LIBRARY.encode(text).ids)
 
 
 def test_documents_count_as_the_library_counts_them(spark, data_root):
