@@ -7,11 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from faresight.llm.domain_scores import fit_domain_model, score_domain
 from faresight.llm.exact_duplicates import mark_exact_duplicates
 from faresight.llm.histogram_shards import shard_documents
 from faresight.llm.length_buckets import pack
 from faresight.llm.near_duplicates import near_duplicate_classes
 from faresight.llm.quality_rules import fit_quality_trees, judge_quality
+from faresight.llm.site_quality import judge_by_site, train_on_labels
 from faresight.llm.source_mix import mix_sources
 from faresight.llm.token_counts import count_tokens, token_count
 from faresight.sources.tables import read_source
@@ -77,3 +79,18 @@ def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Group documents whose texts are at least 80 % similar and mark the one of each group that stays."""
     documents = read_source(spark, source_dir, "documents")
     return near_duplicate_classes(documents.select("doc_id", "text")).drop("text")
+
+
+def site_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Judge every document's quality and toxicity by its text, its source and its language there."""
+    documents, labels = (read_source(spark, source_dir, name) for name in ("documents", "labels"))
+    return judge_by_site(documents, *(train_on_labels(documents, labels, label) for label in ("quality", "toxic")))
+
+
+def domain_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Score how much more every document resembles those labelled good than the corpus as a whole."""
+    documents = read_source(spark, source_dir, "documents").select("doc_id", "text")
+    good = read_source(spark, source_dir, "labels").where("quality = 1 and toxic = 0").select("doc_id").distinct()
+    flagged = documents.join(good.withColumn("target", F.lit(True)), "doc_id", "left")
+    model = fit_domain_model(flagged.select("text", F.coalesce("target", F.lit(False)).alias("target")))
+    return score_domain(documents, model).drop("text")

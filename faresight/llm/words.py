@@ -117,3 +117,13 @@ def windows(hashes: np.ndarray, width: int) -> np.ndarray:
 def shared_words(n_words: np.ndarray) -> np.ndarray:
     """The text each word belongs to."""
     return np.repeat(np.arange(len(n_words)), n_words)
+
+
+def slices(texts: pa.Array, most_bytes: int = 1 << 22):
+    """The array in parts of about ``most_bytes`` of text, so that work on their words stays small; (first, part)."""
+    _, bounds = text_bytes(texts)
+    first = 0
+    while first < len(texts):
+        last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + most_bytes, side="right")) - 1)
+        yield first, texts[first:last]
+        first = last
