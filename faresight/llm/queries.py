@@ -13,6 +13,7 @@ from faresight.llm.histogram_shards import shard_documents
 from faresight.llm.length_buckets import pack
 from faresight.llm.near_duplicates import near_duplicate_classes
 from faresight.llm.quality_rules import fit_quality_trees, judge_quality
+from faresight.llm.shared_passages import find_shared_passages
 from faresight.llm.site_quality import judge_by_site, train_on_labels
 from faresight.llm.source_mix import mix_sources
 from faresight.llm.token_counts import count_tokens, token_count
@@ -91,6 +92,12 @@ def domain_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Score how much more every document resembles those labelled good than the corpus as a whole."""
     documents = read_source(spark, source_dir, "documents").select("doc_id", "text")
     good = read_source(spark, source_dir, "labels").where("quality = 1 and toxic = 0").select("doc_id").distinct()
-    flagged = documents.join(good.withColumn("target", F.lit(True)), "doc_id", "left")
+    # The labels grow with the corpus, so they are not broadcast; hashing them spares sorting the texts.
+    flagged = documents.join(good.withColumn("target", F.lit(True)).hint("shuffle_hash"), "doc_id", "left")
     model = fit_domain_model(flagged.select("text", F.coalesce("target", F.lit(False)).alias("target")))
     return score_domain(documents, model).drop("text")
+
+
+def shared_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Find the passages that documents share with an earlier one, word for word or nearly so."""
+    return find_shared_passages(read_source(spark, source_dir, "documents").select("doc_id", "text"))
