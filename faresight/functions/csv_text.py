@@ -1,10 +1,8 @@
 """Column expressions for raw CSV text lines.
 
 A data line splits at commas outside double quotes; quotes are removed and
-a doubled quote inside a quoted field stands for one quote. Fields are
-parsed by Spark's own CSV parser (``from_csv``); the field count is taken
-separately, because the parser reports an empty trailing field and an
-absent field the same way (both NULL).
+a doubled quote inside a quoted field stands for one quote. The field count
+and the values come from the same split, so they always agree.
 """
 
 from __future__ import annotations
@@ -13,8 +11,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 BYTE_ORDER_MARK = "\ufeff"
-# Widest line the parser keeps; wider lines are malformed for every layout.
-MAX_FIELDS = 64
+# A comma, then anything up to the next comma outside double quotes; an open quote runs to the end.
+FIELD = ',([^",]*+(?:"[^"]*+(?:"|$)[^",]*+)*+)'
 
 
 def _col(c: Column | str) -> Column:
@@ -26,17 +24,24 @@ def is_blank(line: Column | str) -> Column:
     return F.trim(_col(line)) == ""
 
 
+def _raw_fields(line: Column | str) -> Column:
+    """The text of each field, quotes included; a quoted section may begin anywhere in a field."""
+    return F.regexp_extract_all(F.concat(F.lit(","), _col(line)), F.lit(FIELD), F.lit(1))
+
+
 def field_count(line: Column | str) -> Column:
     """Number of fields: one more than the commas outside quoted sections."""
-    unquoted = F.regexp_replace(_col(line), '"[^"]*"', "")
-    return F.length(unquoted) - F.length(F.regexp_replace(unquoted, ",", "")) + 1
+    return F.size(_raw_fields(line))
+
+
+def _unquoted(field: Column) -> Column:
+    """The field's value: a doubled quote inside a quoted section is one quote, other quotes go."""
+    return F.nullif(F.regexp_replace(field, '"([^"]*)(?:"(?=(")?)|$)', "$1$2"), F.lit(""))
 
 
-def fields(line: Column | str, width: int = MAX_FIELDS) -> Column:
-    """Array of the line's field values; empty fields are NULL."""
-    schema = ", ".join(f"c{i} string" for i in range(width))
-    parsed = F.from_csv(_col(line), schema, {"escape": '"', "mode": "PERMISSIVE"})
-    return F.array(*[parsed[f"c{i}"] for i in range(width)])
+def fields(line: Column | str) -> Column:
+    """Array of the line's field values, however many; empty fields are NULL."""
+    return F.transform(_raw_fields(line), _unquoted)
 
 
 def header_names(header: Column | str) -> Column:

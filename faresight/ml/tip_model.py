@@ -103,15 +103,15 @@ def _error_sums(scored: DataFrame, label: str, prediction: str) -> DataFrame:
         F.count(F.lit(1)).alias("rows"),
         F.sum(err * err).alias("_sse"),
         F.sum(F.abs(err)).alias("_sae"),
-        F.sum(label).alias("_sy"),
-        F.sum(F.col(label) * F.col(label)).alias("_syy"),
+        F.avg(label).alias("_mean"),
+        F.var_pop(label).alias("_variance"),
     )
 
 
 def _metric_columns() -> list[Column]:
     """rmse, mae and r2 from the error sums; NULL, never an error, when there are no rows."""
     n = F.col("rows")
-    sst = F.col("_syy") - F.try_divide(F.col("_sy") * F.col("_sy"), n)
+    sst = F.col("_variance") * n
     return [
         F.sqrt(F.try_divide(F.col("_sse"), n)).alias("rmse"),
         F.try_divide(F.col("_sae"), n).alias("mae"),
@@ -122,8 +122,8 @@ def _metric_columns() -> list[Column]:
 def regression_metrics(scored: DataFrame, label: str = LABEL, prediction: str = "prediction") -> DataFrame:
     """rows, rmse, mae and r2 of predictions in one pass (r2 NULL when the label is constant).
 
-    The squared deviations come from the sum and the sum of squares of the
-    label, so no second pass over the rows is needed.
+    The squared deviations come from the label's variance, which is exactly 0
+    for a constant label, so no second pass over the rows is needed.
     """
     return _error_sums(scored, label, prediction).select("rows", *_metric_columns())
 
@@ -141,8 +141,7 @@ def evaluation(model: PipelineModel, train: DataFrame, test: DataFrame) -> DataF
     stats = model_rows(train).agg(F.count(F.lit(1)).alias("n"), F.avg(LABEL).alias("mean")).first()
     mean = float(stats["mean"]) if stats["mean"] is not None else None
     sums = _error_sums(score(model, test), LABEL, "prediction")
-    n, m = F.col("rows"), F.lit(mean).cast("double")
-    baseline = F.sqrt(F.try_divide(F.col("_syy") - 2 * m * F.col("_sy") + n * m * m, n))
+    baseline = F.sqrt(F.col("_variance") + F.pow(F.col("_mean") - F.lit(mean).cast("double"), 2))
     return sums.select(
         F.lit(int(stats["n"])).cast("bigint").alias("train_rows"), F.col("rows").alias("test_rows"),
         *_metric_columns(), baseline.alias("baseline_rmse"))

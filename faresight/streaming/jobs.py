@@ -33,6 +33,9 @@ WHATIF_SCHEMA = (
     "day_of_week string, passengers string, fare_amount string, distance string, payment_type string"
 )
 
+# Built from the date and the hour, because date_trunc would go through the session's time zone.
+WALL_CLOCK_HOUR = "cast(cast(PickupDateTime as date) as timestamp_ntz) + make_dt_interval(0, hour(PickupDateTime))"
+
 
 def source_glob(path: str) -> str:
     """The path as the file source watches it: a folder as is, a single file as a one-file glob."""
@@ -42,14 +45,15 @@ def source_glob(path: str) -> str:
     return path
 
 
-def read_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int = 1) -> DataFrame:
-    return (
-        spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(source_glob(path))
-    )
+def read_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of Parquet files; a batch takes all that has landed unless a limit is given."""
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(source_glob(path))
 
 
-def raw_stream(spark: SparkSession, source_dir: str, layout: Layout, max_files_per_trigger: int = 1) -> DataFrame:
+def raw_stream(spark: SparkSession, source_dir: str, layout: Layout, max_files_per_trigger: int | None = None) -> DataFrame:
     """A raw era table as a stream, with its declared all-text schema."""
     return read_stream(spark, f"{source_dir.rstrip('/')}/{layout.table}.parquet", layout.schema, max_files_per_trigger)
 
@@ -70,7 +74,7 @@ def run_available(writer) -> None:
 
 
 def ingest_zoned_stream(spark: SparkSession, source_dir: str, table_path: str, checkpoint: str,
-                        max_files_per_trigger: int = 1) -> DataFrame:
+                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Appends canonical zoned trips to a table partitioned by year and month, exactly once."""
     trips = harmonize_zoned(raw_stream(spark, source_dir, ZONED, max_files_per_trigger), read_zones(spark, source_dir))
     run_available(
@@ -93,7 +97,7 @@ def _write_batch(folder: str):
     return write
 
 
-def canonical_months_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+def canonical_months_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """(year, month) of every canonical trip of all three raw streams (zoned rows multiply by zone matches)."""
     zones = read_zones(spark, source_dir)
     legacy = harmonize_legacy(raw_stream(spark, source_dir, LEGACY, max_files_per_trigger))
@@ -111,7 +115,7 @@ def latest_batch(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def trips_by_month_stream(spark: SparkSession, source_dir: str, output: str, checkpoint: str,
-                          max_files_per_trigger: int = 1) -> DataFrame:
+                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Running trip counts per folder month; the state (one row per month) lives in the checkpoint."""
     counts = canonical_months_stream(spark, source_dir, max_files_per_trigger).groupBy("year", "month").agg(
         F.count(F.lit(1)).alias("trips"))
@@ -129,7 +133,7 @@ def stream_trips_by_month(spark: SparkSession, source_dir: str, output: str | No
 
 
 def zone_hourly_stream(spark: SparkSession, source_dir: str, output: str, checkpoint: str,
-                       max_files_per_trigger: int = 1) -> DataFrame:
+                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Pickups per hour and pickup zone, counting late rows too.
 
     No watermark is set because a late row must still count; the state
@@ -140,7 +144,7 @@ def zone_hourly_stream(spark: SparkSession, source_dir: str, output: str, checkp
     trips = harmonize_zoned(raw_stream(spark, source_dir, ZONED, max_files_per_trigger), read_zones(spark, source_dir))
     hourly = (
         trips.where(F.col("PickupDateTime").isNotNull())
-        .groupBy(F.date_trunc("hour", "PickupDateTime").cast("timestamp_ntz").alias("window_start"),
+        .groupBy(F.expr(WALL_CLOCK_HOUR).alias("window_start"),
                  "PickupBorough", "PickupZone")
         .agg(F.count(F.lit(1)).alias("trips"))
     )
@@ -159,7 +163,7 @@ def stream_zone_hourly_counts(spark: SparkSession, source_dir: str, output: str
 
 
 def what_if_stream(spark: SparkSession, source_dir: str, model, output: str, checkpoint: str,
-                   max_files_per_trigger: int = 1) -> DataFrame:
+                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Scores submissions as they land and appends each session's scenarios with predictions."""
     requests = read_stream(spark, f"{source_dir.rstrip('/')}/whatif_requests.parquet", WHATIF_SCHEMA,
                            max_files_per_trigger)
