@@ -1,12 +1,14 @@
 """Tip model jobs: features, training, scoring, inspection and what-if scoring.
 
-Jobs that need the trained model train it once per source folder and model
-path within a process and reuse it; the model is always saved to its path,
-so a later process can load it instead of training again.
+``train_tip_model`` always trains anew and saves the model at its path. The
+jobs that need a model load the one saved for their source folder, so they
+give the same answers until it is trained again.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,28 +18,18 @@ from faresight.sources.locations import warehouse_path
 from faresight.sources.tables import whatif_requests
 from faresight.sources.trips import canonical_trips
 
-_TRAINED: dict[tuple[str, str, str], tuple[TrainedModel, list]] = {}
-
-
-def default_model_path(spark: SparkSession) -> str:
-    return warehouse_path(spark, "models", "tip_forest")
-
-
-def _train(spark: SparkSession, source_dir: str, model_path: str | None) -> tuple[TrainedModel, list]:
-    """Trains once per (source, path) in this process; the test report is taken while the split is persisted."""
-    path = model_path or default_model_path(spark)
-    key = (spark.sparkContext.applicationId, source_dir, path)
-    if key not in _TRAINED:
-        trained = tip_model.train_tip_model(canonical_trips(spark, source_dir), path)
-        report = tip_model.evaluation(trained.model, trained.train, trained.test).collect()
-        trained.release()
-        _TRAINED[key] = (trained, report)
-    return _TRAINED[key]
+def default_model_path(spark: SparkSession, source_dir: str) -> str:
+    """Where the model of a source folder is saved; every source has a path of its own."""
+    source = hashlib.sha256(source_dir.rstrip("/").encode()).hexdigest()[:16]
+    return warehouse_path(spark, "models", f"tip_forest-{source}")
 
 
 def trained_model(spark: SparkSession, source_dir: str, model_path: str | None = None) -> TrainedModel:
-    """The tip model trained on the source folder's canonical trips, trained at most once per process."""
-    return _train(spark, source_dir, model_path)[0]
+    """The model saved for the source folder; if there is none yet, it is trained first."""
+    path, trips = model_path or default_model_path(spark, source_dir), canonical_trips(spark, source_dir)
+    if not tip_model.is_saved(spark, path):
+        tip_model.train_tip_model(trips, path).release()
+    return tip_model.load_trained(trips, path)
 
 
 def time_features(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -61,14 +53,22 @@ def split_sizes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def train_tip_model(spark: SparkSession, source_dir: str, model_path: str | None = None) -> DataFrame:
-    """Trains (or reuses) the tip model, saved at ``model_path``, and reports its test metrics."""
-    _, report = _train(spark, source_dir, model_path)
+    """Trains the tip model, saves it at ``model_path`` and reports its test metrics."""
+    path = model_path or default_model_path(spark, source_dir)
+    trained = tip_model.train_tip_model(canonical_trips(spark, source_dir), path)
+    try:
+        report = tip_model.evaluation(trained.model, trained.train, trained.test).collect()
+    finally:
+        trained.release()
     return spark.createDataFrame(report, tip_model.EVALUATION_SCHEMA)
 
 
-def score_test_trips(spark: SparkSession, source_dir: str, model_path: str | None = None) -> DataFrame:
+def score_test_trips(spark: SparkSession, source_dir: str, model_path: str | None = None,
+                     view: str = "scored_trips") -> DataFrame:
+    """The test trips with their predicted tips, which SQL can also query as ``view``."""
     trained = trained_model(spark, source_dir, model_path)
-    return tip_model.score(trained.model, trained.test)
+    tip_model.score(trained.model, trained.test).createOrReplaceTempView(view)
+    return spark.table(view)
 
 
 def evaluate_tip_model(spark: SparkSession, source_dir: str, model_path: str | None = None) -> DataFrame:

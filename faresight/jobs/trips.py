@@ -34,8 +34,14 @@ def trips_by_payment(spark: SparkSession, source_dir: str) -> DataFrame:
     return trip_stats.trips_by_payment(canonical_trips(spark, source_dir))
 
 
-def trips_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
-    return trip_stats.trips_by_month(canonical_trips(spark, source_dir))
+def create_trips_view(spark: SparkSession, source_dir: str, name: str = "all_trips") -> DataFrame:
+    """Names the canonical trips for SQL queries without writing them."""
+    canonical_trips(spark, source_dir).createOrReplaceTempView(name)
+    return spark.table(name)
+
+
+def trips_by_month(spark: SparkSession, source_dir: str, before_year: int = 2016) -> DataFrame:
+    return trip_stats.trips_by_month(canonical_trips(spark, source_dir), before_year)
 
 
 def trips_by_month_all(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -46,12 +52,14 @@ def trips_by_passengers(spark: SparkSession, source_dir: str) -> DataFrame:
     return trip_stats.trips_by_passengers(canonical_trips(spark, source_dir))
 
 
-def pickup_heatmap(spark: SparkSession, source_dir: str) -> DataFrame:
-    return trip_stats.pickup_heatmap(canonical_trips(spark, source_dir))
+def pickup_heatmap(spark: SparkSession, source_dir: str, year: int = 2014, month: int = 2, **grid) -> DataFrame:
+    """``grid`` takes digits, lon_box, lat_box and more_than, as in :func:`trip_stats.heatmap_cells`."""
+    return trip_stats.pickup_heatmap(canonical_trips(spark, source_dir), year, month, **grid)
 
 
-def heatmap_all_months(spark: SparkSession, source_dir: str) -> DataFrame:
-    return trip_stats.heatmap_all_months(canonical_trips(spark, source_dir))
+def heatmap_all_months(spark: SparkSession, source_dir: str, **grid) -> DataFrame:
+    """``grid`` takes digits, lon_box, lat_box and more_than, as in :func:`trip_stats.heatmap_cells`."""
+    return trip_stats.heatmap_all_months(canonical_trips(spark, source_dir), **grid)
 
 
 def avg_fare_per_distance(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -66,12 +74,12 @@ def category_domains(spark: SparkSession, source_dir: str) -> DataFrame:
     return trip_stats.category_domains(canonical_trips(spark, source_dir))
 
 
-def trips_in_month(spark: SparkSession, source_dir: str) -> DataFrame:
-    return trip_stats.in_month(canonical_trips(spark, source_dir))
+def trips_in_month(spark: SparkSession, source_dir: str, year: int = 2009, month: int = 7) -> DataFrame:
+    return trip_stats.in_month(canonical_trips(spark, source_dir), year, month)
 
 
-def preview_trips(spark: SparkSession, source_dir: str) -> DataFrame:
-    return trip_stats.preview(canonical_trips(spark, source_dir), 10)
+def preview_trips(spark: SparkSession, source_dir: str, n: int = 10) -> DataFrame:
+    return trip_stats.preview(canonical_trips(spark, source_dir), n)
 
 
 def list_trip_partitions(spark: SparkSession, source_dir: str) -> DataFrame:

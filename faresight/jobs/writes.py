@@ -9,8 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from faresight.operators import maintenance
 from faresight.operators.harmonize import unified_trips
@@ -84,53 +83,25 @@ def resume_trip_ingest(spark: SparkSession, source_dir: str, table_path: str | N
 def materialize_trip_dataset(spark: SparkSession, source_dir: str, dataset_path: str | None = None,
                              name: str = "trip_dataset", target_bytes: int = maintenance.DEFAULT_TARGET_BYTES,
                              cache: bool = True) -> DataFrame:
-    """Writes the trips to one path, registers it, compacts it, dry-runs then runs clean-up, caches it."""
+    """Writes the trips to one path, registers it, compacts it, checks its files and caches it."""
     path = dataset_path or run_folder(spark, "dataset") + "/trips"
     trip_table.write_dataset(canonical_trips(spark, source_dir), path)
     trip_table.register_table(spark, name, path)
     maintenance.compact(spark, name, path, target_bytes)
-    maintenance.vacuum(spark, name, path, dry_run=True).count()
-    maintenance.vacuum(spark, name, path, dry_run=False)
+    maintenance.cleanup_candidates(spark, name, path)
     if cache:
         spark.sql(f"CACHE TABLE {name}")
     return spark.table(name)
 
 
-def compact_table(spark: SparkSession, source_dir: str, log_path: str | None = None,
-                  target_bytes: int = table_log.DEFAULT_TARGET_BYTES) -> DataFrame:
-    """Commits a compaction of the trips table to its log and returns the committed rows.
-
-    Partitions with a planned file missing from storage are left out. The
-    new log (old rows plus the commit) is written to ``log_path``.
-    """
-    log = table_files(spark, source_dir)
-    missing = table_log.missing_live_files(log, storage_objects(spark, source_dir))
-    blocked = missing.join(table_log.live_files(log), "file_path").select("year", "month").distinct()
-    last = log.agg(F.max("action_id").alias("id"), F.max("version").alias("version"),
-                   F.max("committed_at").alias("at")).first()
-    commit = table_log.compaction_commit(log, last["version"] + 1, last["at"], target_bytes, exclude=blocked)
-    order = Window.orderBy(F.col("action").desc(), "file_path")
-    numbered = commit.withColumn("action_id", F.lit(last["id"]) + F.row_number().over(order))
-    path = log_path or run_folder(spark, "compact") + "/table_files"
-    log.unionByName(numbered.select(*log.columns)).write.mode("errorifexists").parquet(path)
-    written = spark.read.parquet(path)
-    newest = written.agg(F.max("version").alias("version"))
-    return written.join(newest, "version", "left_semi")
-
-
 def vacuum_table(spark: SparkSession, source_dir: str, now: str = "2018-05-25 00:00:00",
-                 retention_hours: int = table_log.DEFAULT_RETENTION_HOURS, dry_run: bool = True) -> DataFrame:
-    """Objects a clean-up removes (dry run by default); fails when a live file is missing from storage."""
+                 retention_hours: int = table_log.DEFAULT_RETENTION_HOURS) -> DataFrame:
+    """Objects that can be deleted from the table's storage; fails when a live file is missing there."""
     log, objects = table_files(spark, source_dir), storage_objects(spark, source_dir)
     missing = table_log.missing_live_files(log, objects).limit(1).collect()
     if missing:
         raise RuntimeError(f"clean-up aborted: live file missing from storage: {missing[0]['object_path']}")
-    candidates = table_log.vacuum_candidates(log, objects, now, retention_hours)
-    if dry_run:
-        return candidates
-    record = run_folder(spark, "vacuum") + "/deleted"
-    maintenance.delete_objects(candidates, table_log.TABLE_ROOT).write.mode("errorifexists").parquet(record)
-    return spark.read.schema(candidates.schema).parquet(record)
+    return table_log.vacuum_candidates(log, objects, now, retention_hours)
 
 
 def quarantine_bad_trips(spark: SparkSession, source_dir: str, out_path: str | None = None) -> DataFrame:

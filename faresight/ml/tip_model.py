@@ -20,6 +20,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from faresight.ml.features import (
     FEATURES, LABEL, MODEL_INPUTS, feature_columns, fit_feature_stages, model_rows,
@@ -30,24 +31,45 @@ SPLIT_SEED = 0
 FOREST_SEED = 0
 # Resolution of the split's uniform draw (53 bits, as in a double's mantissa).
 _UNIT_BITS = 53
+# Most copies of one row that a single step writes out.
+COPIES_AT_ONCE = 4096
 
 
 def split_draw(columns: list[str], seed: int = SPLIT_SEED) -> Column:
-    """A uniform number in [0, 1) hashed from a row's values and the seed.
-
-    It depends only on the row itself, so the same rows and seed give the
-    same draw under any partitioning or file layout; identical rows share
-    their draw.
-    """
+    """A uniform number in [0, 1) hashed from the values of ``columns`` and the seed."""
     h = F.xxhash64(F.lit(seed), *[F.col(c) for c in columns])
     return h.bitwiseAND(F.lit((1 << _UNIT_BITS) - 1)).cast("double") / float(1 << _UNIT_BITS)
 
 
+def numbered_copies(rows: DataFrame) -> DataFrame:
+    """Every row with ``_copy``, which numbers equal rows from 0 in the same way under any partitioning.
+
+    Equal rows are counted, which combines them before the shuffle, and then
+    written out again. A row with very many copies is first divided into
+    blocks that go to different tasks.
+    """
+    counted = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    few = counted.where(F.col("_copies") <= COPIES_AT_ONCE).select(
+        *rows.columns, F.explode(F.expr("sequence(0L, _copies - 1)")).alias("_copy"))
+    blocks = counted.where(F.col("_copies") > COPIES_AT_ONCE).select(
+        *rows.columns, "_copies", F.explode(F.expr(f"sequence(0L, _copies - 1, {COPIES_AT_ONCE}L)")).alias("_first"))
+    many = blocks.repartition("_first", *rows.columns).select(
+        *rows.columns,
+        F.explode(F.expr(f"sequence(_first, least(_first + {COPIES_AT_ONCE}L, _copies) - 1)")).alias("_copy"))
+    return few.union(many)
+
+
 def with_split(trips: DataFrame, weights: tuple[float, float] = SPLIT_WEIGHTS, seed: int = SPLIT_SEED) -> DataFrame:
-    """Every trip with ``split`` 'train' or 'test', by the share ``weights[0]`` of the total."""
+    """Every trip with ``split`` 'train' or 'test', by the share ``weights[0]`` of the total.
+
+    The draw is hashed from the trip and its copy number, so the same trips
+    and seed give the same split under any partitioning or file layout, and
+    repeated trips are spread over both sides like all others.
+    """
     share = weights[0] / (weights[0] + weights[1])
-    draw = split_draw(trips.columns, seed)
-    return trips.select("*", F.when(draw < share, F.lit("train")).otherwise(F.lit("test")).alias("split"))
+    draw = split_draw([*trips.columns, "_copy"], seed)
+    return numbered_copies(trips).select(
+        *trips.columns, F.when(draw < share, F.lit("train")).otherwise(F.lit("test")).alias("split"))
 
 
 def split_sizes(trips: DataFrame, weights=SPLIT_WEIGHTS, seed: int = SPLIT_SEED) -> DataFrame:
@@ -92,6 +114,16 @@ def load_model(path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
+def is_saved(spark: SparkSession, path: str) -> bool:
+    """Whether a model was saved at ``path``."""
+    try:
+        return not spark.read.text(f"{path.rstrip('/')}/metadata").isEmpty()
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+
+
 def score(model: PipelineModel, trips: DataFrame) -> DataFrame:
     """Model rows of ``trips`` with the prediction; unseen labels and incomplete rows drop out."""
     return model.transform(model_rows(trips)).select(*feature_columns(), F.col(LABEL), F.col("prediction"))
@@ -155,11 +187,18 @@ class TrainedModel:
     path: str
     train: DataFrame
     test: DataFrame
-    split: DataFrame
+    split: DataFrame | None = None
 
     def release(self) -> None:
         """Drops the persisted split; train and test stay usable and are recomputed on demand."""
-        self.split.unpersist()
+        if self.split is not None:
+            self.split.unpersist()
+
+
+def load_trained(trips: DataFrame, model_path: str, seed: int = SPLIT_SEED) -> TrainedModel:
+    """The model saved at ``model_path`` with the trips split as they were for its training."""
+    train, test = (part.select(*MODEL_INPUTS) for part in train_and_test(trips, SPLIT_WEIGHTS, seed))
+    return TrainedModel(load_model(model_path), model_path, train, test)
 
 
 def train_tip_model(trips: DataFrame, model_path: str, seed: int = SPLIT_SEED,

@@ -1,33 +1,36 @@
 """Compaction and clean-up of a partitioned Parquet table registered in the catalog.
 
 Compaction rewrites each fragmented partition (two or more files below the
-target size) into a new folder and then repoints that catalog partition to
-it, so readers of the table switch from the old files to the new ones in
-one catalog change and never see both. Because a catalog partition has a
-single location, a fragmented partition is rewritten whole. Replaced files
-are recorded with the time they were replaced.
-
-Clean-up deletes only files under the table root that no partition
-references: replaced files once their replacement is older than the
-retention, and never-referenced leftovers (failed writes) once their
-modification time is. It refuses to run when a referenced file is missing
-from storage, and it is a dry run unless asked to delete. Deletion runs in
-tasks, a batch of paths at a time.
+target size) into a new folder beside the table's and then repoints that
+catalog partition to it, so readers of the table switch from the old files to
+the new ones in one catalog change and never see both. Because a catalog
+partition has a single location, a fragmented partition is rewritten whole.
+Where each month lives now is recorded with the table (see
+:mod:`faresight.sources.trip_table`), and replaced files with the time they
+were replaced.
+
+Clean-up lists the files that no partition references: replaced files once
+their replacement is older than the retention, and never-referenced leftovers
+(failed writes) once their modification time is. It refuses to run when a
+referenced file is missing from storage. It deletes nothing itself: whoever
+runs the table decides what to do with the list.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+from faresight.sources.trip_table import in_months, record_moves, set_location
 
 DEFAULT_TARGET_BYTES = 128 * 1024 * 1024
 DEFAULT_RETENTION_HOURS = 168
 _PARTITION_IN_PATH = r"/year=([0-9]+)/month=([0-9]+)/"
-REPLACED_SCHEMA = "path string, replaced_at timestamp"
+REPLACED_SCHEMA = "uri string, replaced_at timestamp"
+COMPACTED_SCHEMA = "year int, month int, files_before bigint, files_after bigint"
 
 
 def normalize_uri(path) -> F.Column:
@@ -40,18 +43,11 @@ def _utc_now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc)
 
 
-def _normalize_text(path: str) -> str:
-    if path.startswith("file:"):
-        return "file:/" + path[len("file:"):].lstrip("/")
-    if path.startswith("/"):
-        return "file:" + path
-    return path
-
-
-def list_files(spark: SparkSession, root: str, pattern: str = "*.parquet") -> DataFrame:
+def list_files(spark: SparkSession, root: str | list[str], pattern: str = "*.parquet") -> DataFrame:
     """Every file under ``root`` matching ``pattern`` with size, modification time and partition.
 
     With ``pattern="*.csv"`` it is the inventory of landed trip files.
+    ``uri`` is the file's name as Spark reports it for the rows of a table.
 
     Only file metadata is read. Spark's listing skips names starting with
     '_' or '.', so commit markers and staging folders never appear; a file
@@ -61,20 +57,31 @@ def list_files(spark: SparkSession, root: str, pattern: str = "*.parquet") -> Da
         spark.read.format("binaryFile").option("recursiveFileLookup", "true")
         .option("pathGlobFilter", pattern).option("ignoreMissingFiles", "true").load(root)
         .select(normalize_uri(F.col("path")).alias("path"), F.col("length").alias("size_bytes"),
-                F.col("modificationTime").alias("modified_at"))
+                F.col("modificationTime").alias("modified_at"), normalize_uri(F.col("_metadata.file_path")).alias("uri"))
     )
     return listing.select(
         "path", "size_bytes", "modified_at",
         F.regexp_extract("path", _PARTITION_IN_PATH, 1).try_cast("int").alias("year"),
         F.regexp_extract("path", _PARTITION_IN_PATH, 2).try_cast("int").alias("month"),
+        "uri",
     )
 
 
+def table_objects(spark: SparkSession, root: str) -> DataFrame:
+    """Every data file in the table's folder and in the one for its compacted months."""
+    try:
+        return list_files(spark, [root, _compacted_path(root)])
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return list_files(spark, root)
+
+
 def referenced_files(spark: SparkSession, name: str) -> DataFrame:
-    """The files the table's registered partitions currently point to."""
+    """(uri, year, month) of the files that hold the table's rows; no column of the files is read."""
     spark.catalog.refreshTable(name)
-    paths = [(_normalize_text(p),) for p in spark.table(name).inputFiles()]
-    return spark.createDataFrame(paths, "path string")
+    return spark.table(name).select(
+        normalize_uri(F.col("_metadata.file_path")).alias("uri"), "year", "month").distinct()
 
 
 def fragmented_partitions(files: DataFrame, target_bytes: int) -> DataFrame:
@@ -90,6 +97,15 @@ def _replaced_path(root: str) -> str:
     return f"{root.rstrip('/')}-maintenance/replaced"
 
 
+def _compacted_path(root: str) -> str:
+    return f"{root.rstrip('/')}-compacted"
+
+
+def _per_month(rows: DataFrame) -> dict[tuple[int, int], int]:
+    """Row count of each month; at most one entry per calendar month."""
+    return {(r["year"], r["month"]): r["count"] for r in rows.groupBy("year", "month").count().collect()}
+
+
 def compact(spark: SparkSession, name: str, root: str, target_bytes: int = DEFAULT_TARGET_BYTES) -> DataFrame:
     """Rewrites fragmented partitions of table ``name`` (stored under ``root``) into fewer files.
 
@@ -97,118 +113,67 @@ def compact(spark: SparkSession, name: str, root: str, target_bytes: int = DEFAU
     after. Rows are counted before and after the rewrite and the swap is
     skipped for any partition whose count differs.
     """
-    live = list_files(spark, root).join(referenced_files(spark, name), "path", "left_semi")
-    plan = fragmented_partitions(live, target_bytes).collect()
-    if not plan:
-        return spark.createDataFrame([], "year int, month int, files_before bigint, files_after bigint")
-    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
-    target = f"{root.rstrip('/')}/compacted-{stamp}"
-    months = [(r["year"], r["month"]) for r in plan]
-    pieces = {(r["year"], r["month"]): max(1, -(-int(r["bytes"]) // target_bytes)) for r in plan}
-    cond = F.lit(False)
-    for y, m in months:
-        cond = cond | ((F.col("year") == y) & (F.col("month") == m))
-    rows = spark.table(name).where(cond)
+    live = table_objects(spark, root).join(referenced_files(spark, name), "uri", "left_semi")
+    pieces = {(r["year"], r["month"]): max(1, -(-int(r["bytes"]) // target_bytes))
+              for r in fragmented_partitions(live, target_bytes).collect()}
+    if not pieces:
+        return spark.createDataFrame([], COMPACTED_SCHEMA)
+    target = f"{_compacted_path(root)}/{_utc_now().strftime('%Y%m%d%H%M%S%f')}"
+    rows = spark.table(name).where(in_months(list(pieces)))
     piece_of = F.create_map(*[x for (y, m), k in pieces.items() for x in (F.lit(f"{y}-{m}"), F.lit(k))])
     bucket = F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]),
                     F.try_element_at(piece_of, F.concat_ws("-", "year", "month")))
     out = rows.withColumn("_piece", bucket).repartition(sum(pieces.values()), "year", "month", "_piece").drop("_piece")
     out.write.mode("errorifexists").format("parquet").partitionBy("year", "month").save(target)
-    before = rows.groupBy("year", "month").count().withColumnRenamed("count", "_before")
-    after = spark.read.parquet(target).groupBy("year", "month").count().withColumnRenamed("count", "_after")
-    checked = {(r["year"], r["month"]) for r in before.join(after, ["year", "month"]).where(
-        F.col("_before") == F.col("_after")).collect()}
-    swapped = [(y, m) for y, m in months if (y, m) in checked]
-    for y, m in swapped:
-        spark.sql(f"ALTER TABLE {name} PARTITION (year={y}, month={m}) "
-                  f"SET LOCATION '{target}/year={y}/month={m}'")
-    spark.catalog.refreshTable(name)
+
+    before, after = _per_month(rows), _per_month(spark.read.parquet(target))
+    swapped = [month for month in pieces if before[month] == after.get(month)]
     if not swapped:
-        return spark.createDataFrame([], "year int, month int, files_before bigint, files_after bigint")
-    swapped_cond = F.lit(False)
-    for y, m in swapped:
-        swapped_cond = swapped_cond | ((F.col("year") == y) & (F.col("month") == m))
-    old = live.where(swapped_cond)
-    old.select("path", F.lit(_utc_now()).alias("replaced_at")).coalesce(1) \
-        .write.mode("append").parquet(_replaced_path(root))
-    summary = old.groupBy("year", "month").agg(F.count(F.lit(1)).alias("files_before"))
-    new_counts = list_files(spark, target).groupBy("year", "month").agg(F.count(F.lit(1)).alias("files_after"))
-    return summary.join(new_counts, ["year", "month"], "left")
+        return spark.createDataFrame([], COMPACTED_SCHEMA)
+    # The old files are noted before the swap, while the table still leads to them.
+    old = live.where(in_months(swapped))
+    files_before, files_after = _per_month(old), _per_month(list_files(spark, target))
+    old.select("uri", F.lit(_utc_now()).alias("replaced_at")).coalesce(1).write.mode("append").parquet(_replaced_path(root))
+    folders = [(y, m, f"{target}/year={y}/month={m}") for y, m in swapped]
+    record_moves(spark, root, folders)
+    for folder in folders:
+        set_location(spark, name, *folder)
+    spark.catalog.refreshTable(name)
+    return spark.createDataFrame([(*month, files_before[month], files_after[month]) for month in swapped], COMPACTED_SCHEMA)
 
 
 def _replaced_files(spark: SparkSession, root: str) -> DataFrame:
     try:
         return spark.read.schema(REPLACED_SCHEMA).parquet(_replaced_path(root))
-    except Exception:
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], REPLACED_SCHEMA)
 
 
-def vacuum_plan(spark: SparkSession, name: str, root: str, now: dt.datetime | None = None,
-                retention_hours: int = DEFAULT_RETENTION_HOURS) -> DataFrame:
-    """Files under ``root`` a clean-up would delete, with the reason ('removed' or 'untracked')."""
-    now = now or _utc_now()
-    cutoff = F.lit(now - dt.timedelta(hours=retention_hours))
-    files = list_files(spark, root)
-    unreferenced = files.join(referenced_files(spark, name), "path", "left_anti")
-    replaced = _replaced_files(spark, root).groupBy("path").agg(F.max("replaced_at").alias("replaced_at"))
-    joined = unreferenced.join(replaced, "path", "left")
-    reason = (
-        F.when(F.col("replaced_at").isNotNull() & (F.col("replaced_at") <= cutoff), "removed")
-        .when(F.col("replaced_at").isNull() & (F.col("modified_at") <= cutoff), "untracked")
-    )
-    return joined.select(F.col("path").alias("object_path"), "size_bytes", reason.alias("reason")).where(
-        F.col("reason").isNotNull())
-
-
-def missing_referenced(spark: SparkSession, name: str, root: str) -> DataFrame:
-    """Registered partitions of the table with no data file left in storage.
-
-    The catalog points at partition folders, so a lost file shows as a
-    partition that is registered but empty; a clean-up must not run then.
-    """
+def _abort_if_files_are_missing(spark: SparkSession, name: str, files: DataFrame, live: DataFrame) -> None:
+    """Fails unless storage lists every live file and every registered month has one."""
+    lost = live.join(files, "uri", "left_anti").first()
+    if lost:
+        raise RuntimeError(f"clean-up aborted: live file missing from storage: {lost['uri']}")
     registered = spark.sql(f"SHOW PARTITIONS {name}").select(
         F.regexp_extract("partition", r"year=([0-9]+)", 1).try_cast("int").alias("year"),
         F.regexp_extract("partition", r"month=([0-9]+)", 1).try_cast("int").alias("month"))
-    present = referenced_files(spark, name).select(
-        F.regexp_extract("path", _PARTITION_IN_PATH, 1).try_cast("int").alias("year"),
-        F.regexp_extract("path", _PARTITION_IN_PATH, 2).try_cast("int").alias("month"))
-    return registered.join(present, ["year", "month"], "left_anti")
-
-
-def _delete_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    from pyarrow import fs
-
-    for batch in batches:
-        deleted = []
-        for uri in batch["object_path"]:
-            filesystem, path = fs.FileSystem.from_uri(uri)
-            try:
-                filesystem.delete_file(path)
-            except FileNotFoundError:
-                # A retried task finds files its first attempt already removed.
-                pass
-            deleted.append(uri)
-        yield batch[batch["object_path"].isin(deleted)]
-
-
-def delete_objects(candidates: DataFrame, root: str) -> DataFrame:
-    """Deletes the listed objects in tasks; only paths under ``root`` are ever touched."""
-    prefix = _normalize_text(root.rstrip("/")) + "/"
-    safe = candidates.where(F.col("object_path").startswith(prefix))
-    return safe.mapInPandas(_delete_batches, safe.schema)
-
-
-def vacuum(spark: SparkSession, name: str, root: str, dry_run: bool = True, now: dt.datetime | None = None,
-           retention_hours: int = DEFAULT_RETENTION_HOURS) -> DataFrame:
-    """Deletes (or, in a dry run, lists) the clean-up candidates; aborts when storage lacks a referenced file."""
-    missing = missing_referenced(spark, name, root).limit(1).collect()
-    if missing:
-        y, m = missing[0]["year"], missing[0]["month"]
-        raise RuntimeError(f"clean-up aborted: partition year={y}/month={m} has no data file in storage")
-    plan = vacuum_plan(spark, name, root, now, retention_hours)
-    if dry_run:
-        return plan
-    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
-    record = f"{root.rstrip('/')}-maintenance/deleted/run={stamp}"
-    delete_objects(plan, root).write.mode("errorifexists").parquet(record)
-    return spark.read.schema(plan.schema).parquet(record)
+    empty = registered.join(live, ["year", "month"], "left_anti").first()
+    if empty:
+        raise RuntimeError(f"clean-up aborted: partition year={empty['year']}/month={empty['month']} has no data file in storage")
+
+
+def cleanup_candidates(spark: SparkSession, name: str, root: str, now: dt.datetime | None = None,
+                       retention_hours: int = DEFAULT_RETENTION_HOURS) -> DataFrame:
+    """Files of the table that can be deleted, with the reason ('removed' or 'untracked'); fails when a live file is lost."""
+    cutoff = F.lit((now or _utc_now()) - dt.timedelta(hours=retention_hours))
+    files, live = table_objects(spark, root), referenced_files(spark, name)
+    _abort_if_files_are_missing(spark, name, files, live)
+    replaced = _replaced_files(spark, root).groupBy("uri").agg(F.max("replaced_at").alias("replaced_at"))
+    unused = files.join(live, "uri", "left_anti").join(replaced, "uri", "left")
+    reason = (
+        F.when(F.col("replaced_at") <= cutoff, "removed")
+        .when(F.col("replaced_at").isNull() & (F.col("modified_at") <= cutoff), "untracked")
+    )
+    return unused.select(F.col("path").alias("object_path"), "size_bytes", reason.alias("reason")).where("reason IS NOT NULL")

@@ -15,7 +15,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 TABLE_ROOT = "file:/data/warehouse/trips/"
 DEFAULT_RETENTION_HOURS = 168
@@ -68,42 +67,6 @@ def compaction_plan(log: DataFrame, target_bytes: int = DEFAULT_TARGET_BYTES) ->
     )
 
 
-def compaction_commit(log: DataFrame, version: int, committed_at, target_bytes: int = DEFAULT_TARGET_BYTES,
-                      exclude: DataFrame | None = None) -> DataFrame:
-    """The log rows of one compaction commit: 'remove' each small file, 'add' the packed files.
-
-    Small files of a planned partition are packed in size order into output
-    files of at most ``target_bytes`` (a file starts a new output when the
-    running total crosses a multiple of the target). Partitions listed in
-    ``exclude`` (year, month) are left alone. Output file names carry the
-    new ``version``.
-    """
-    live = live_files(log)
-    small = live.where(F.col("size_bytes") < target_bytes)
-    planned = compaction_plan(log, target_bytes).select("year", "month")
-    if exclude is not None:
-        planned = planned.join(exclude, ["year", "month"], "left_anti")
-    files = small.join(planned, ["year", "month"], "left_semi")
-    w = Window.partitionBy("year", "month").orderBy(F.col("size_bytes").desc(), "file_path")
-    before = F.coalesce(F.sum("size_bytes").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    binned = files.withColumn("bin", F.floor(before / F.lit(target_bytes)).cast("int"))
-    at = F.lit(committed_at).cast("timestamp_ntz")
-    v = F.lit(version).cast("bigint")
-    removes = binned.select(
-        v.alias("version"), F.lit("remove").alias("action"), F.lit("OPTIMIZE").alias("operation"),
-        "file_path", "year", "month", "size_bytes", "record_count", at.alias("committed_at"))
-    adds = (
-        binned.groupBy("year", "month", "bin")
-        .agg(F.sum("size_bytes").alias("size_bytes"), _sum_or_null("record_count").alias("record_count"))
-        .select(
-            v.alias("version"), F.lit("add").alias("action"), F.lit("OPTIMIZE").alias("operation"),
-            F.format_string("year=%d/month=%d/part-%05d-compacted-v%d.parquet", "year", "month", "bin", v)
-            .alias("file_path"),
-            "year", "month", "size_bytes", "record_count", at.alias("committed_at"))
-    )
-    return removes.unionByName(adds)
-
-
 def _object_path(rel: Column, root: str) -> Column:
     return F.concat(F.lit(root), rel)
 

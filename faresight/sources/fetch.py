@@ -56,6 +56,7 @@ def side_manifest(spark: SparkSession, files: dict[str, str], root: str) -> Data
 
 def _fetch_one(url: str, dest: str) -> tuple[int | None, int, str | None, str | None]:
     """Downloads one file to a temporary name, then renames it; returns status, bytes, first line, error."""
+    import http.client
     import urllib.error
     import urllib.request
 
@@ -68,6 +69,7 @@ def _fetch_one(url: str, dest: str) -> tuple[int | None, int, str | None, str |
     try:
         with urllib.request.urlopen(url, timeout=60) as response:
             status = getattr(response, "status", None) or 200
+            announced = response.headers.get("Content-Length")
             first = b""
             size = 0
             with filesystem.open_output_stream(temp) as out:
@@ -79,16 +81,20 @@ def _fetch_one(url: str, dest: str) -> tuple[int | None, int, str | None, str |
                         first = chunk.split(b"\n", 1)[0]
                     out.write(chunk)
                     size += len(chunk)
+        first_line = first.decode("utf-8", errors="replace").rstrip("\r")
+        if status != 200 or first_line.lstrip("﻿").startswith("<"):
+            return status, size, first_line, "error page instead of data"
+        if announced is not None and size != int(announced):
+            return status, size, first_line, f"cut short: {size} of {announced} bytes arrived"
+        filesystem.move(temp, path)
+        return status, size, first_line, None
     except urllib.error.HTTPError as err:
         return err.code, 0, None, f"http status {err.code}"
-    except (urllib.error.URLError, OSError) as err:
+    except (http.client.HTTPException, OSError) as err:
         return None, 0, None, str(err)
-    first_line = first.decode("utf-8", errors="replace").rstrip("\r")
-    if status != 200 or first_line.lstrip("﻿").startswith("<"):
-        filesystem.delete_file(temp)
-        return status, size, first_line, "error page instead of data"
-    filesystem.move(temp, path)
-    return status, size, first_line, None
+    finally:
+        if filesystem.get_file_info(temp).type != fs.FileType.NotFound:
+            filesystem.delete_file(temp)
 
 
 def _fetch_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -14,13 +14,9 @@ from pyspark.sql import functions as F
 
 from faresight.functions.casts import DECIMAL_PATTERN, INTEGER_PATTERN, quote, to_ts
 from faresight.functions.csv_text import field_count, fields, header_names, is_blank
-from faresight.operators.decode import BROADCAST_LIMIT_BYTES, estimated_bytes
 from faresight.operators.harmonize import harmonize_legacy, harmonize_tpep, harmonize_zoned
 from faresight.plans.file_checks import header_status
-from faresight.sources.raw import LEGACY, TPEP, ZONED, era_of
-
-# Most headers shipped whole to every task (one per landed file).
-MAX_BROADCAST_HEADERS = 200_000
+from faresight.sources.raw import LEGACY, TPEP, ZONED, era_of, with_header
 
 _PATH_YEAR = r"year=([0-9]{4})/"
 _PATH_MONTH = r"month=([0-9]{1,2})/"
@@ -48,16 +44,9 @@ def file_headers(lines: DataFrame) -> DataFrame:
     )
 
 
-def _attach(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """Lines joined to their file's header, the headers broadcast when provably small."""
-    if estimated_bytes(headers) <= BROADCAST_LIMIT_BYTES or headers.count() <= MAX_BROADCAST_HEADERS:
-        headers = F.broadcast(headers)
-    return lines.join(headers, "file_path", "left")
-
-
 def classified_lines(lines: DataFrame) -> DataFrame:
     """Every line with flags: data (after line 1), blank, malformed."""
-    out = _attach(lines, file_headers(lines))
+    out = with_header(lines, file_headers(lines), "left")
     blank = is_blank(F.col("line"))
     data = F.col("line_no") > 1
     width_differs = F.col("header_fields").isNull() | (field_count(F.col("line")) != F.col("header_fields"))

@@ -54,6 +54,9 @@ TPEP = Layout("B", "trips_tpep", TPEP_COLUMNS)
 ZONED = Layout("C", "trips_zoned", ZONED_COLUMNS)
 LAYOUTS = (LEGACY, TPEP, ZONED)
 
+# Most headers shipped whole to every task (one per file).
+MAX_BROADCAST_HEADERS = 200_000
+
 
 def era_of(year: Column | str, month: Column | str) -> Column:
     """Schema era of a folder month: A to 2014-12, B to 2016-06, C to 2016-12, D after."""
@@ -77,7 +80,17 @@ def read_raw_table(spark: SparkSession, source_dir: str, layout: Layout) -> Data
     return spark.read.schema(layout.schema).parquet(f"{source_dir.rstrip('/')}/{layout.table}.parquet")
 
 
-def read_raw_csv(spark: SparkSession, root: str, layout: Layout, paths: list[str] | None = None) -> DataFrame:
+def with_header(lines: DataFrame, headers: DataFrame, how: str = "inner") -> DataFrame:
+    """Lines joined to their file's header; lines are not shuffled when a count proves the headers few."""
+    from faresight.operators.decode import BROADCAST_LIMIT_BYTES, estimated_bytes
+
+    if estimated_bytes(headers) <= BROADCAST_LIMIT_BYTES or headers.count() <= MAX_BROADCAST_HEADERS:
+        headers = F.broadcast(headers)
+    return lines.join(headers, "file_path", how)
+
+
+def read_raw_csv(spark: SparkSession, root: str, layout: Layout, paths: list[str] | None = None,
+                 months: Column | None = None) -> DataFrame:
     """Monthly CSV files of one layout under ``root/year=YYYY/month=MM/``, every field as text.
 
     Files are read as lines, so which rows survive never depends on the
@@ -86,19 +99,22 @@ def read_raw_csv(spark: SparkSession, root: str, layout: Layout, paths: list[str
     any order; fields map to columns by those names. Blank lines and lines
     whose field count differs from the header's are dropped, and so is every
     line of a file without a matching header. ``year`` and ``month`` come
-    from the folder names.
+    from the folder names; with a condition on them in ``months``, only the
+    folders that meet it are read.
     """
     from faresight.functions.csv_text import field_count, fields, header_names, is_blank
-    from faresight.operators.decode import broadcast_if_small
 
     text = spark.read.option("basePath", root).text(paths or [root]).select(
         F.col("value").alias("line"), F.col("_metadata.file_path").alias("file_path"),
         F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month"))
-    keys = F.transform(header_names(F.col("line")), lambda n: F.lower(n))
+    if months is not None:
+        text = text.where(months)
+    keys =F.transform(header_names(F.col("line")), lambda n: F.lower(n))
     expected = F.array_sort(F.array(*[F.lit(c.lower()) for c in layout.columns]))
-    is_header = F.array_sort(keys) == expected
+    # Few lines hold a column's name, so only those are split to look for headers.
+    is_header = F.lower("line").contains(layout.columns[0].lower()) & (F.array_sort(keys) == expected)
     headers = text.where(is_header).groupBy("file_path").agg(F.first(keys).alias("header_keys"))
-    data = text.where(~is_header & ~is_blank(F.col("line"))).join(broadcast_if_small(headers), "file_path")
+    data = with_header(text.where(~is_header & ~is_blank(F.col("line"))), headers)
     data = data.where(field_count(F.col("line")) == F.size("header_keys")).withColumn("fields", fields(F.col("line")))
     cols = [
         F.element_at(F.col("fields"), F.array_position(F.col("header_keys"), c.lower()).cast("int")).alias(c)
@@ -113,4 +129,4 @@ def read_era_csv(spark: SparkSession, root: str, era: str) -> DataFrame:
     The era's months are selected on the folder columns, so other eras'
     folders are pruned before any file is opened.
     """
-    return read_raw_csv(spark, root, layout_for_era(era)).where(era_of("year", "month") == era)
+    return read_raw_csv(spark, root, layout_for_era(era), months=era_of("year", "month") == era)

@@ -14,6 +14,8 @@ same months with the same rows.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -27,9 +29,48 @@ def _rebalanced(df: DataFrame) -> DataFrame:
     return df.hint("rebalance", *PARTITION_COLUMNS)
 
 
-def recover_partitions(spark: SparkSession, name: str) -> None:
-    """Registers the partition folders present under a table's path."""
+# Where months live that compaction moved out of the table's folder; a NULL location means back in it.
+MOVES_SCHEMA = "year int, month int, location string, moved_at bigint"
+
+
+def _moves_path(path: str) -> str:
+    return f"{path.rstrip('/')}-maintenance/locations"
+
+
+def record_moves(spark: SparkSession, path: str, moves: list[tuple[int, int, str | None]]) -> None:
+    """Notes the folder in which each month (year, month, location) of the table at ``path`` lives from now on."""
+    if moves:
+        now = time.time_ns()
+        rows = [(*move, now) for move in moves]
+        spark.createDataFrame(rows, MOVES_SCHEMA).coalesce(1).write.mode("append").parquet(_moves_path(path))
+
+
+def moved_months(spark: SparkSession, path: str) -> dict[tuple[int, int], str]:
+    """The months that live outside the table's folder, with their folders (at most one per calendar month)."""
+    try:
+        moves = spark.read.schema(MOVES_SCHEMA).parquet(_moves_path(path))
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return {}
+    latest = moves.groupBy(*PARTITION_COLUMNS).agg(F.max_by("location", "moved_at").alias("location"))
+    return {(r["year"], r["month"]): r["location"] for r in latest.where("location IS NOT NULL").collect()}
+
+
+def set_location(spark: SparkSession, name: str, year: int, month: int, location: str) -> None:
+    """Points one month of a registered table to a folder."""
+    month_of = f"PARTITION (year={year}, month={month})"
+    quoted = location.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {month_of} LOCATION '{quoted}'")
+    spark.sql(f"ALTER TABLE {name} {month_of} SET LOCATION '{quoted}'")
+
+
+def recover_partitions(spark: SparkSession, name: str, path: str) -> None:
+    """Registers every month of the table at ``path``: those in its folder, and moved ones where they live now."""
     spark.catalog.recoverPartitions(name)
+    for (year, month), location in moved_months(spark, path).items():
+        set_location(spark, name, year, month, location)
+    spark.catalog.refreshTable(name)
 
 
 def write_table(df: DataFrame, name: str, path: str) -> DataFrame:
@@ -39,8 +80,8 @@ def write_table(df: DataFrame, name: str, path: str) -> DataFrame:
         _rebalanced(df).write.mode("overwrite").format("parquet")
         .partitionBy(*PARTITION_COLUMNS).option("path", path).saveAsTable(name)
     )
-    recover_partitions(spark, name)
-    spark.catalog.refreshTable(name)
+    record_moves(spark, path, [(*month, None) for month in moved_months(spark, path)])
+    recover_partitions(spark, name, path)
     return spark.table(name)
 
 
@@ -60,17 +101,19 @@ def register_table(spark: SparkSession, name: str, path: str, fmt: str = "parque
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.catalog.createTable(name, path=path, source=fmt)
     try:
-        recover_partitions(spark, name)
+        recover_partitions(spark, name, path)
     except AnalysisException:
+        if set(PARTITION_COLUMNS) <= set(spark.table(name).columns):
+            raise
         # A dataset without partition folders has nothing to register.
-        pass
-    spark.catalog.refreshTable(name)
     return spark.table(name)
 
 
 def write_dataset(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Replaces the whole dataset at ``path`` (one destination), partitioned by year and month."""
+    spark = df.sparkSession
     _rebalanced(df).write.mode("overwrite").format(fmt).partitionBy(*PARTITION_COLUMNS).save(path)
+    record_moves(spark, path, [(*month, None) for month in moved_months(spark, path)])
 
 
 def overwrite_months(df: DataFrame, path: str) -> None:
@@ -80,13 +123,16 @@ def overwrite_months(df: DataFrame, path: str) -> None:
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*PARTITION_COLUMNS).save(path)
     )
+    moved = moved_months(df.sparkSession, path)
+    if moved:
+        written = df.where(in_months(list(moved))).select(*PARTITION_COLUMNS).distinct().collect()
+        record_moves(df.sparkSession, path, [(r["year"], r["month"], None) for r in written])
 
 
 def refresh_months(spark: SparkSession, name: str, path: str, incoming: DataFrame) -> DataFrame:
     """Merges incoming trips into the table: their months are replaced, all others kept."""
     overwrite_months(incoming, path)
-    recover_partitions(spark, name)
-    spark.catalog.refreshTable(name)
+    recover_partitions(spark, name, path)
     return spark.table(name)
 
 
@@ -149,6 +195,5 @@ def resume_ingest(trips: DataFrame, name: str, path: str, progress_path: str,
         record = [(y, m, counts[(y, m)]) for y, m in batch]
         spark.createDataFrame(record, PROGRESS_SCHEMA).coalesce(1).write.mode("append").parquet(progress_path)
     create_partitioned_table(spark, name, path, trips.schema)
-    recover_partitions(spark, name)
-    spark.catalog.refreshTable(name)
+    recover_partitions(spark, name, path)
     return spark.table(name)

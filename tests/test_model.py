@@ -52,6 +52,26 @@ def test_split_ignores_partitioning(trips):
     assert one == many
 
 
+def test_repeated_trips_are_split_like_all_others(spark):
+    # 30 % of the rows are one trip, with more copies than one step writes out.
+    rows = spark.range(30_000).selectExpr("IF(id % 10 < 3, -1, id) AS a", "CAST(NULL AS string) AS b")
+    one, many = (_split_fingerprint(tip_model.with_split(r)) for r in (rows.coalesce(1), rows.repartition(7, "a")))
+    assert one == many
+    counts = {name: n for name, n, _ in one}
+    assert sum(counts.values()) == 30_000
+    assert abs(counts["train"] / 30_000 - 0.7) <= 3 / 30_000 ** 0.5
+
+
+def test_every_source_keeps_its_own_model(spark):
+    assert model_jobs.default_model_path(spark, "/data/a") != model_jobs.default_model_path(spark, "/data/b")
+    assert model_jobs.default_model_path(spark, "/data/a") == model_jobs.default_model_path(spark, "/data/a/")
+
+
+def test_scored_trips_can_be_queried_by_name(spark, sf_tiny, trained):
+    scored = model_jobs.score_test_trips(spark, sf_tiny, trained.path, view="scored_for_test")
+    assert spark.sql("SELECT count(prediction) FROM scored_for_test").first()[0] == scored.count() > 0
+
+
 def test_category_index_ranks_by_count_then_label(spark):
     rows = [_trip(spark, RateCode=v, PaymentType="Cash") for v in ("z", "z", "b", "a")]
     df = spark.createDataFrame(rows, CANONICAL_SCHEMA)

@@ -1,12 +1,14 @@
 """Written tables: ingest, month refresh, resumable ingest, compaction, clean-up, quarantine, fetch."""
 
 import datetime as dt
+import io
 import os
+import urllib.request
 
 import pytest
 from pyspark.sql import functions as F
 
-from faresight.jobs import writes
+from faresight.jobs import table_log, writes
 from faresight.operators import maintenance
 from faresight.plans import raw_checks
 from faresight.sources import fetch, landing, trip_table
@@ -98,17 +100,31 @@ def test_compaction_keeps_rows_and_cleanup_spares_live_files(spark, canonical, t
     assert summary.count() == fragmented
     assert summary.where(F.col("files_after") >= F.col("files_before")).count() == 0
     assert _fingerprint(spark.table("trips_compact_test")) == _fingerprint(canonical)
-    # Nothing is old enough yet; a clean-up a month later removes only the replaced files.
-    assert maintenance.vacuum(spark, "trips_compact_test", path).count() == 0
+    # Nothing is old enough yet; a month later only the replaced files are.
+    assert maintenance.cleanup_candidates(spark, "trips_compact_test", path).count() == 0
     later = dt.datetime.now(dt.timezone.utc) + dt.timedelta(days=30)
-    plan = maintenance.vacuum(spark, "trips_compact_test", path, dry_run=True, now=later)
-    referenced = {r[0] for r in maintenance.referenced_files(spark, "trips_compact_test").collect()}
-    planned = {r[0] for r in plan.collect()}
-    assert planned and not referenced & planned
-    deleted = maintenance.vacuum(spark, "trips_compact_test", path, dry_run=False, now=later)
-    assert {r[0] for r in deleted.collect()} == planned
+    planned = [r["object_path"] for r in maintenance.cleanup_candidates(spark, "trips_compact_test", path, later).collect()]
+    assert planned
+    for file in planned:
+        os.remove(file.replace("file:", "", 1))
     assert _fingerprint(spark.table("trips_compact_test")) == _fingerprint(canonical)
-    assert maintenance.vacuum(spark, "trips_compact_test", path, dry_run=True, now=later).count() == 0
+    assert maintenance.cleanup_candidates(spark, "trips_compact_test", path, later).count() == 0
+    # With the old files gone, a refresh of one month, a resumed ingest and a new registration keep all others.
+    month = canonical.where("year = 2017 AND month = 12")
+    refreshed = trip_table.refresh_months(spark, "trips_compact_test", path, month)
+    assert _fingerprint(refreshed) == _fingerprint(canonical)
+    progress = str(tmp_path / "progress")
+    canonical.groupBy("year", "month").agg(F.count("*").alias("rows")).write.parquet(progress)
+    assert _fingerprint(trip_table.resume_ingest(canonical, "trips_compact_test", path, progress)) == _fingerprint(canonical)
+    assert _fingerprint(trip_table.register_table(spark, "trips_compact_again", path)) == _fingerprint(canonical)
+
+
+def test_untouched_table_in_a_folder_with_a_blank_has_nothing_to_clean(spark, canonical, tmp_path):
+    path = str(tmp_path / "a b" / "trips")
+    trip_table.write_dataset(canonical.where("year = 2017"), path)
+    trip_table.register_table(spark, "trips_blank_test", path)
+    later = dt.datetime.now(dt.timezone.utc) + dt.timedelta(days=30)
+    assert maintenance.cleanup_candidates(spark, "trips_blank_test", path, later).count() == 0
 
 
 def test_cleanup_aborts_when_a_referenced_file_is_missing(spark, canonical, tmp_path):
@@ -120,15 +136,14 @@ def test_cleanup_aborts_when_a_referenced_file_is_missing(spark, canonical, tmp_
     for name in os.listdir(folder):
         os.remove(os.path.join(folder, name))
     with pytest.raises(RuntimeError):
-        maintenance.vacuum(spark, "trips_missing_test", path)
+        maintenance.cleanup_candidates(spark, "trips_missing_test", path)
 
 
-def test_log_vacuum_matches_candidates_and_log_compaction_balances(spark, sf_small):
+def test_log_cleanup_spares_live_files(spark, sf_small):
     candidates = writes.vacuum_table(spark, sf_small)
     assert candidates.where(F.col("reason").isin("removed", "untracked")).count() == candidates.count()
-    commit = writes.compact_table(spark, sf_small)
-    sums = {r["action"]: r["b"] for r in commit.groupBy("action").agg(F.sum("size_bytes").alias("b")).collect()}
-    assert sums["add"] == sums["remove"]
+    live = table_log.live_table_files(spark, sf_small).select("file_path").collect()
+    assert not [c for c in candidates.collect() if any(c["object_path"].endswith("/" + r["file_path"]) for r in live)]
 
 
 def test_quarantine_and_cast_failures_agree(spark, data_root):
@@ -162,6 +177,16 @@ def test_fetch_lands_files_atomically_and_reports_failures(spark, tmp_path):
     assert landed == ["good.csv"]
 
 
+def test_a_download_cut_short_leaves_no_file(tmp_path, monkeypatch):
+    class CutShort(io.BytesIO):
+        status, headers = 200, {"Content-Length": "1000"}
+
+    monkeypatch.setattr(urllib.request, "urlopen", lambda url, timeout: CutShort(b"a,b\n1,2\n"))
+    _, size, _, error = fetch._fetch_one("https://example.invalid/trips.csv", str(tmp_path / "landed" / "trips.csv"))
+    assert size == 8 and "8 of 1000" in error
+    assert os.listdir(tmp_path / "landed") == []
+
+
 def test_month_manifest_covers_every_month(spark, tmp_path):
     manifest = fetch.month_manifest(spark, "https://example.invalid/trips_%d-%02d.csv", str(tmp_path))
     assert manifest.count() == 108
