@@ -4,11 +4,10 @@
 2. Each text's weighted shingles are sampled consistently. Texts with an equal
    band of samples share a bucket.
 3. In each bucket the most central text leads: it is compared with all others
-   by their exact weighted Jaccard similarity, then leaves. The others that it
-   was not similar to stay open, and the next leaders are among them, until
-   none is open. A bucket of many copies of one text needs a comparison for each copy,
-   not one for each pair, and no bucket is cut short.
-4. Connected texts form a class.
+   by their exact weighted Jaccard similarity. Connected texts form a class.
+   Those that are not in its class stay open, and the next leaders are among
+   them, until none is open. A bucket of many copies of one text needs a
+   comparison for each copy, not one for each pair, and no bucket is cut short.
 """
 
 from __future__ import annotations
@@ -43,33 +42,37 @@ def _similar(texts: DataFrame, rarities, least: float):
     return similar
 
 
-def _links(members: DataFrame, texts: DataFrame, similar) -> DataFrame:
-    """Verified links (a, b) between the nodes that share a bucket.
+def _linked_components(members: DataFrame, texts: DataFrame, similar) -> DataFrame:
+    """(node, component) for the nodes with a verified link to another that shares a bucket with them.
 
-    ``members`` has (bucket, node, central). The most central open node of a
-    bucket always leads; from the second round on others are drawn to lead as
-    well, four times as many in each round, so that a few rounds are enough
-    for a bucket whose texts are all different.
+    ``members`` has (bucket, node, central). A node is open while no node of
+    its component has led the bucket. The most central open node of a bucket
+    always leads; from the second round on others are drawn to lead as well,
+    four times as many in each round, so that a few rounds are enough for a
+    bucket whose texts are all different. Nodes that links in any bucket
+    already connect are not compared again.
     """
-    found, members, more = members.sparkSession.createDataFrame([], "a long, b long"), members.withColumn("open", F.lit(True)), 0
+    classes, more = members.sparkSession.createDataFrame([], "node long, component long"), 0
+    members = members.withColumn("led", F.lit(False))
     while True:
+        members = cut_lineage(members.join(classes, "node", "left").withColumn("component", F.coalesce("component", "node")))
+        settled = members.where("led").select("bucket", "component").distinct().withColumn("settled", F.lit(True))
+        members = members.join(settled, ["bucket", "component"], "left").withColumn("open", F.col("settled").isNull())
         best = F.max_by(F.when(F.col("open"), F.col("node")), F.when(F.col("open"), F.struct("central", "node")))
-        sizes = members.groupBy("bucket").agg(F.count("*").alias("size"), F.count_if("open").alias("n_open"), best.alias("best"))
+        sizes = members.groupBy("bucket").agg(F.count_if(~F.col("led")).alias("size"), F.count_if("open").alias("n_open"), best.alias("best"))
         sizes = cut_lineage(sizes.where("size > 1 and n_open > 0"))
         if sizes.isEmpty():
-            return found
-        active = members.join(sizes, "bucket")
+            return classes
         drawn = F.pmod(F.xxhash64("node", F.lit(more)), F.col("n_open")) < more
-        active = cut_lineage(active.select("bucket", "node", "central", "open", (F.col("open") & ((F.col("node") == F.col("best")) | drawn)).alias("leads")))
-        leaders = active.where("leads").select("bucket", F.col("node").alias("leader"))
-        pairs = active.join(leaders, "bucket").where("node != leader and (not leads or node < leader)").select("leader", "node").distinct()
+        leads = F.col("open") & ((F.col("node") == F.col("best")) | drawn)
+        active = cut_lineage(members.join(sizes, "bucket").select("bucket", "node", "central", "component", "led", leads.alias("leads")))
+        leaders = active.where("leads").select("bucket", F.col("node").alias("leader"), F.col("component").alias("of_leader"))
+        pairs = active.where("not led").join(leaders, "bucket").where("component != of_leader and (not leads or node < leader)")
         left, right = (texts.select(F.col("node").alias(n), F.col("text").alias(f"{n}_text")) for n in ("leader", "node"))
-        joined = pairs.join(right, "node").join(left, "leader")
-        linked = cut_lineage(joined.where(similar("leader_text", "node_text")).select("leader", "node").distinct())
-        found = found.union(linked)
-        settled = active.join(leaders, "bucket").join(linked, ["leader", "node"]).select("bucket", "node").distinct().withColumn("linked", F.lit(True))
-        rest = active.where("not leads").join(settled, ["bucket", "node"], "left")
-        members = cut_lineage(rest.select("bucket", "node", "central", F.expr("open and linked is null").alias("open")))
+        joined = pairs.select("leader", "node").distinct().join(right, "node").join(left, "leader")
+        linked = joined.where(similar("leader_text", "node_text")).select(F.col("leader").alias("a"), F.col("node").alias("b"))
+        classes = connected_components(linked.union(classes))
+        members = active.select("bucket", "node", "central", F.expr("led or leads").alias("led"))
         more = 4 * more or 4
 
 
@@ -107,7 +110,7 @@ def near_duplicate_classes(documents: DataFrame, key: str = "doc_id", least: flo
     wanted = members.select("node").distinct().join(nodes.select("node", "first_id"), "node")
     same = (column(rows, node) == wanted["node"]) & column(rows, key).eqNullSafe(wanted["first_id"])
     texts = cut_lineage(rows.join(wanted, same).select(wanted["node"], column(rows, "text").alias("text")))
-    components = connected_components(_links(members, texts, _similar(documents, rarities, least)))
+    components = _linked_components(members, texts, _similar(documents, rarities, least))
 
     labelled = nodes.select("node", "first_id", "copies").join(components, "node", "left")
     labelled = cut_lineage(labelled.withColumn("component", F.coalesce("component", "node")))
