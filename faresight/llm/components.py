@@ -19,10 +19,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     state = None
     while True:
         both = links.union(links.select("b", "a"))
-        smallest = cut_lineage(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least")))
+        smallest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
         links = both.where("b > a").join(smallest, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
         links = cut_lineage(links)
-        smallest = cut_lineage(links.groupBy("a").agg(F.min("b").alias("least")))
+        smallest = links.groupBy("a").agg(F.min("b").alias("least"))
         lower = links.join(smallest, "a").where("b != least").select(F.col("b").alias("a"), F.col("least").alias("b"))
         links = cut_lineage(lower.union(smallest.select("a", "least")).distinct())
         now = links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()

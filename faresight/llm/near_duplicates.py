@@ -3,8 +3,9 @@
 1. Equal texts are one text from here on.
 2. Each text's weighted shingles are sampled consistently. Texts with an equal
    band of samples share a bucket.
-3. In each bucket the most central text leads: it is compared with all others
-   by their exact weighted Jaccard similarity. Connected texts form a class.
+3. In each bucket the most central text leads: it is compared with all others,
+   first by their samples, then, where these leave it open, by their exact
+   weighted Jaccard similarity. Connected texts form a class.
    Those that are not in its class stay open, and the next leaders are among
    them, until none is open. A bucket of many copies of one text needs a
    comparison for each copy, not one for each pair, and no bucket is cut short.
@@ -12,8 +13,9 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faresight.llm.components import connected_components
@@ -24,6 +26,8 @@ from faresight.llm.words import split_words
 #: With 14 bands of 4 samples, texts of similarity 0.8 share a bucket with probability 0.9994.
 BANDS, SAMPLES = 14, 4
 LEAST_SIMILARITY = 0.8
+#: Texts are compared in full unless their samples put them further than this below the similarity asked for.
+MARGIN = 0.25
 RESULT = ("class_id", "class_size", "kept")
 
 
@@ -42,38 +46,59 @@ def _similar(texts: DataFrame, rarities, least: float):
     return similar
 
 
-def _linked_components(members: DataFrame, texts: DataFrame, similar) -> DataFrame:
+def _alike(least: float) -> Column:
+    """Whether the samples of ``sketch`` and ``leader_sketch`` make a similarity of ``least`` plausible.
+
+    A sketch has six bits of each sample, one sample a byte. Of texts of that
+    similarity, about one pair in 100,000 has so few equal samples.
+    """
+    equal = F.lit(BANDS * SAMPLES)
+    for i in range(BANDS * SAMPLES // 8):
+        differing = F.col("sketch")[i].bitwiseXOR(F.col("leader_sketch")[i])
+        # Adding 63 to a byte of six bits sets its seventh bit unless it is zero.
+        equal = equal - F.bit_count((differing + F.lit(0x3F3F3F3F3F3F3F3F)).bitwiseAND(F.lit(0x4040404040404040)))
+    return equal >= (least - MARGIN) * BANDS * SAMPLES
+
+
+def _close_groups(links: DataFrame) -> DataFrame:
+    """(node, component): the smallest node within two links, equal for all that one node is linked to."""
+    both = links.union(links.select("b", "a")).union(links.select("a", "a")).union(links.select("b", "b"))
+    nearest = both.groupBy("a").agg(F.min("b").alias("component")).withColumnRenamed("a", "b")
+    return both.join(nearest, "b").groupBy(F.col("a").alias("node")).agg(F.min("component").alias("component"))
+
+
+def _linked_components(members: DataFrame, texts: DataFrame, similar, least: float) -> DataFrame:
     """(node, component) for the nodes with a verified link to another that shares a bucket with them.
 
-    ``members`` has (bucket, node, central). A node is open while no node of
-    its component has led the bucket. The most central open node of a bucket
-    always leads; from the second round on others are drawn to lead as well,
-    four times as many in each round, so that a few rounds are enough for a
-    bucket whose texts are all different. Nodes that links in any bucket
-    already connect are not compared again.
+    ``members`` has (bucket, node, central, sketch). A group of linked nodes is
+    open in a bucket while none of its nodes has led there. The most central
+    open group of a bucket always leads; from the second round on others are
+    drawn to lead as well, sixteen times as many in each round, so that a few
+    rounds are enough for a bucket whose texts are all different.
     """
-    classes, more = members.sparkSession.createDataFrame([], "node long, component long"), 0
+    links, more = members.sparkSession.createDataFrame([], "a long, b long"), 0
     members = members.withColumn("led", F.lit(False))
     while True:
-        members = cut_lineage(members.join(classes, "node", "left").withColumn("component", F.coalesce("component", "node")))
-        settled = members.where("led").select("bucket", "component").distinct().withColumn("settled", F.lit(True))
-        members = members.join(settled, ["bucket", "component"], "left").withColumn("open", F.col("settled").isNull())
-        best = F.max_by(F.when(F.col("open"), F.col("node")), F.when(F.col("open"), F.struct("central", "node")))
-        sizes = members.groupBy("bucket").agg(F.count_if(~F.col("led")).alias("size"), F.count_if("open").alias("n_open"), best.alias("best"))
-        sizes = cut_lineage(sizes.where("size > 1 and n_open > 0"))
-        if sizes.isEmpty():
-            return classes
-        drawn = F.pmod(F.xxhash64("node", F.lit(more)), F.col("n_open")) < more
-        leads = F.col("open") & ((F.col("node") == F.col("best")) | drawn)
-        active = cut_lineage(members.join(sizes, "bucket").select("bucket", "node", "central", "component", "led", leads.alias("leads")))
-        leaders = active.where("leads").select("bucket", F.col("node").alias("leader"), F.col("component").alias("of_leader"))
-        pairs = active.where("not led").join(leaders, "bucket").where("component != of_leader and (not leads or node < leader)")
+        grouped = members if not more else members.join(_close_groups(links), "node", "left")
+        component = F.coalesce("component", "node") if more else F.col("node")
+        members = cut_lineage(grouped.withColumn("component", component))
+        best = F.max(F.struct("central", "node", "sketch")).alias("best")
+        groups = members.groupBy("bucket", "component").agg(best, F.bool_or("led").alias("settled"), F.count_if(~F.col("led")).alias("left"))
+        central = F.max(F.when(~F.col("settled"), F.struct("best.central", "best.node"))).alias("first")
+        buckets = groups.groupBy("bucket").agg(central, F.count("*").alias("n_groups"), F.count_if(~F.col("settled")).alias("n_open"), F.sum("left").alias("n_left"))
+        drawn = F.pmod(F.xxhash64("component", F.lit(more)), F.col("n_open")) < more
+        leading = groups.where("not settled").join(buckets.where("n_groups > 1 and n_open > 0 and n_left > 1"), "bucket").where((F.col("best.node") == F.col("first.node")) | drawn)
+        leaders = cut_lineage(leading.select("bucket", F.col("best.node").alias("leader"), F.col("component").alias("of_leader"), F.col("best.sketch").alias("leader_sketch")))
+        if leaders.isEmpty():
+            return connected_components(links)
+        pairs = members.where("not led").join(leaders, (members["bucket"] == leaders["bucket"]) & (F.col("component") != F.col("of_leader")) & _alike(least))
+        pairs = pairs.select("leader", "node", F.least("leader", "node").alias("a"), F.greatest("leader", "node").alias("b")).dropDuplicates(["a", "b"])
         left, right = (texts.select(F.col("node").alias(n), F.col("text").alias(f"{n}_text")) for n in ("leader", "node"))
-        joined = pairs.select("leader", "node").distinct().join(right, "node").join(left, "leader")
-        linked = joined.where(similar("leader_text", "node_text")).select(F.col("leader").alias("a"), F.col("node").alias("b"))
-        classes = connected_components(linked.union(classes))
-        members = active.select("bucket", "node", "central", F.expr("led or leads").alias("led"))
-        more = 4 * more or 4
+        joined = pairs.join(right, "node").join(left, "leader")
+        links = cut_lineage(joined.where(similar("leader_text", "node_text")).select("a", "b").union(links))
+        leads = leaders.select("bucket", F.col("leader").alias("node"), F.lit(True).alias("leads"))
+        members = members.join(leads, ["bucket", "node"], "left").select("bucket", "node", "central", "sketch", F.expr("led or leads is not null").alias("led"))
+        more = 16 * more or 16
 
 
 def near_duplicate_classes(documents: DataFrame, key: str = "doc_id", least: float = LEAST_SIMILARITY) -> DataFrame:
@@ -92,25 +117,27 @@ def near_duplicate_classes(documents: DataFrame, key: str = "doc_id", least: flo
     rarities = rarity(document_shares(documents.select("text")))
     shared = documents.sparkSession.sparkContext.broadcast(rarities)
 
-    @F.arrow_udf("array<long>")
+    @F.arrow_udf("struct<bands array<long>, sketch array<long>>")
     def signature(texts: pa.Array) -> pa.Array:
         sampler = WeightedSampler(BANDS, SAMPLES)
-        found = [sampler.signature(*weighted_shingles(w, shared.value)) for w in each_text(split_words(texts))]
-        return pa.array(found, type=pa.list_(pa.int64()))
+        samples = [sampler.samples(*weighted_shingles(w, shared.value)) for w in each_text(split_words(texts))]
+        columns = [sampler.banded(s) for s in samples], [(s & np.uint64(63)).astype(np.uint8).view(np.int64) for s in samples]
+        return pa.StructArray.from_arrays([pa.array(c, type=pa.list_(pa.int64())) for c in columns], ["bands", "sketch"])
 
-    signed = cut_lineage(rows.select(F.col(node).alias("node"), column(rows, key).alias("id"), signature("text").alias("bands")))
-    nodes = cut_lineage(signed.groupBy("node").agg(F.min("id").alias("first_id"), F.count("*").alias("copies"), F.any_value("bands").alias("bands")))
+    signed = rows.select(F.col(node).alias("node"), column(rows, key).alias("id"), signature("text").alias("signature"))
+    nodes = cut_lineage(signed.groupBy("node").agg(F.min("id").alias("first_id"), F.count("*").alias("copies"), F.any_value("signature").alias("signature")))
 
-    members = nodes.select("node", F.explode("bands").alias("bucket"))
+    members = nodes.select("node", F.explode("signature.bands").alias("bucket"))
     shared_buckets = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     members = cut_lineage(members.join(shared_buckets, "bucket"))
     # The original of many copies shares more of its buckets with more of them than they do with each other.
     central = members.groupBy("node").agg(F.sum("size").alias("central"))
-    members = cut_lineage(members.join(central, "node").select("bucket", "node", "central"))
+    sketches = central.join(nodes, "node").select("node", "central", "signature.sketch")
+    members = cut_lineage(members.join(sketches, "node").select("bucket", "node", "central", "sketch"))
     wanted = members.select("node").distinct().join(nodes.select("node", "first_id"), "node")
     same = (column(rows, node) == wanted["node"]) & column(rows, key).eqNullSafe(wanted["first_id"])
     texts = cut_lineage(rows.join(wanted, same).select(wanted["node"], column(rows, "text").alias("text")))
-    components = _linked_components(members, texts, _similar(documents, rarities, least))
+    components = _linked_components(members, texts, _similar(documents, rarities, least), least)
 
     labelled = nodes.select("node", "first_id", "copies").join(components, "node", "left")
     labelled = cut_lineage(labelled.withColumn("component", F.coalesce("component", "node")))

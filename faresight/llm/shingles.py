@@ -116,16 +116,25 @@ class WeightedSampler:
         sample = mix(hashes[first] + level[first, every].astype(np.int64).astype(np.uint64))
         return rank[first, every], sample
 
-    def signature(self, hashes: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """One value for each band, made of its samples; nothing for an empty text."""
+    def samples(self, hashes: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """All samples of a text; nothing for an empty text."""
         if not len(hashes):
-            return np.zeros(0, dtype=np.int64)
+            return np.zeros(0, dtype=np.uint64)
         best, samples = self._smallest(hashes[: self.ROWS], np.log(weights[: self.ROWS]))
         for i in range(self.ROWS, len(hashes), self.ROWS):
             rank, sample = self._smallest(hashes[i : i + self.ROWS], np.log(weights[i : i + self.ROWS]))
             samples, best = np.where(rank < best, sample, samples), np.minimum(rank, best)
-        banded = samples.reshape(self.bands, self.rows).T
+        return samples
+
+    def banded(self, samples: np.ndarray) -> np.ndarray:
+        """One value for each band, made of its samples."""
+        if not len(samples):
+            return np.zeros(0, dtype=np.int64)
         joined = np.arange(self.bands, dtype=np.uint64)
-        for row in banded:
+        for row in samples.reshape(self.bands, self.rows).T:
             joined = mix(joined * np.uint64(0x9E3779B97F4A7C15) + row)
         return joined.view(np.int64)
+
+    def signature(self, hashes: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """One value for each band of the text's samples; nothing for an empty text."""
+        return self.banded(self.samples(hashes, weights))
