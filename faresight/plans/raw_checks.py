@@ -30,11 +30,15 @@ def cast_fails_sql(raw: str, cast: str) -> str:
 def duplicate_groups(raw: DataFrame, era: str) -> DataFrame:
     """Per folder month of one raw table: groups of identical rows and their extra copies.
 
-    Identical rows are found by grouping on every column (NULL equal to
-    NULL); partial aggregation collapses copies inside each task before the
+    Only hashes of all rows are shuffled. Rows whose hash repeats are then
+    grouped on every column (NULL equal to NULL), as different rows may share
+    a hash. Partial aggregation collapses copies inside each task before each
     shuffle, so a heavily repeated row costs one row per task.
     """
-    copies = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies")).where(F.col("_copies") > 1)
+    hashed = raw.withColumn("_hash", F.xxhash64(*raw.columns))
+    repeated = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > 1)
+    suspects = hashed.join(repeated, "_hash", "left_semi")
+    copies = suspects.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies")).where(F.col("_copies") > 1)
     return copies.groupBy("year", "month").agg(
         F.count(F.lit(1)).alias("groups"), F.sum(F.col("_copies") - 1).alias("extra_rows")
     ).select(F.lit(era).alias("era"), "year", "month", "groups", "extra_rows")

@@ -22,12 +22,12 @@ DEFAULT_TARGET_BYTES = 1 << 30
 
 
 def _file_state(log: DataFrame) -> DataFrame:
-    """Per file_path: its add row (NULL if never added) and its latest remove time."""
+    """Per file_path: its add row (NULL if never added) and its first remove time."""
     add = F.when(F.col("action") == "add", F.struct(
         "version", "year", "month", "size_bytes", "record_count", "committed_at"))
     return log.groupBy("file_path").agg(
         F.max(add).alias("added"),
-        F.max(F.when(F.col("action") == "remove", F.col("committed_at"))).alias("removed_at"),
+        F.min(F.when(F.col("action") == "remove", F.col("committed_at"))).alias("removed_at"),
     )
 
 
