@@ -5,10 +5,13 @@
    band of samples share a bucket.
 3. In each bucket the most central text leads: it is compared with all others,
    first by their samples, then, where these leave it open, by their exact
-   weighted Jaccard similarity. Connected texts form a class.
-   Those that are not in its class stay open, and the next leaders are among
-   them, until none is open. A bucket of many copies of one text needs a
-   comparison for each copy, not one for each pair, and no bucket is cut short.
+   weighted Jaccard similarity. Texts that stay open are led by the most
+   central of them, as long as such leaders find enough similar texts.
+4. Two texts of a bucket that no leader has joined can still be similar. Not
+   both are similar to the bucket's most central text, so they must share some
+   of their differences from it: shingles that it lacks, or that only it has.
+   Texts are joined on those differences, and every pair is verified.
+   Connected texts form a class.
 """
 
 from __future__ import annotations
@@ -21,13 +24,17 @@ from pyspark.sql import functions as F
 from faresight.llm.components import connected_components
 from faresight.llm.frames import column, columns_except, cut_lineage, free_name
 from faresight.llm.shingles import WeightedSampler, document_shares, each_text, rarity, weighted_jaccard, weighted_shingles
-from faresight.llm.words import split_words
+from faresight.llm.words import mix, split_words
 
 #: With 14 bands of 4 samples, texts of similarity 0.8 share a bucket with probability 0.9994.
 BANDS, SAMPLES = 14, 4
 LEAST_SIMILARITY = 0.8
 #: Texts are compared in full unless their samples put them further than this below the similarity asked for.
 MARGIN = 0.25
+#: New leaders are named while at least this share of their comparisons finds similar texts.
+WORTH_LEADING = 0.05
+#: A difference that more texts share is joined in several parts.
+PART_ROWS = 500
 RESULT = ("class_id", "class_size", "kept")
 
 
@@ -46,6 +53,47 @@ def _similar(texts: DataFrame, rarities, least: float):
     return similar
 
 
+def _differences(texts: DataFrame, rarities, least: float):
+    """An expression for how a text differs from its leader, as far as similar texts must share it.
+
+    Let a text lack the weight a of its leader's shingles and have the weight b
+    beyond them; its ``cost`` is a + least * b, and it is similar to the leader
+    if that is at most ``free`` = (1 - least) * the leader's weight. Two texts
+    are similar just if the differences they share weigh at least (the sum of
+    their costs - free) / (1 + least). In an order common to all texts, the first
+    difference that two texts share has all others behind it, so on both sides
+    the weight from there on, ``rest``, is at least as much. Differences with too
+    little behind them for any partner are left out.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(rarities)
+
+    def differing(leader, other) -> dict:
+        hashes = np.union1d(leader[0], other[0])
+        change = np.zeros(len(hashes))
+        change[np.searchsorted(hashes, other[0])] = other[1]
+        change[np.searchsorted(hashes, leader[0])] -= leader[1]
+        added = change > 0
+        # What texts add is rarer than what they lack, so it comes first.
+        order = np.concatenate((np.flatnonzero(added), np.flatnonzero(change < 0)))
+        weights = np.abs(change[order])
+        cost, free = float(-change[~added].sum() + least * change[added].sum()), float((1 - least) * leader[1].sum(dtype=float))
+        rest = np.cumsum(weights[::-1])[::-1] * (1 + least) + 1e-3
+        enough = rest >= (cost - free if cost > free else cost)
+        marks = mix(hashes[order] + added[order].astype(np.uint64)).view(np.int64)
+        return {"cost": cost, "free": free, "shared": [{"mark": m, "rest": r} for m, r in zip(marks[enough].tolist(), rest[enough].tolist(), strict=True)]}
+
+    @F.arrow_udf("struct<cost double, free double, shared array<struct<mark long, rest double>>>")
+    def differences(left: pa.Array, right: pa.Array) -> pa.Array:
+        unique = left.dictionary_encode()
+        leaders = [weighted_shingles(w, shared.value) for w in each_text(split_words(unique.dictionary))]
+        others = (weighted_shingles(w, shared.value) for w in each_text(split_words(right)))
+        found = [differing(leaders[i], other) for i, other in zip(unique.indices.to_pylist(), others, strict=True)]
+        part = pa.struct([("mark", pa.int64()), ("rest", pa.float64())])
+        return pa.array(found, type=pa.struct([("cost", pa.float64()), ("free", pa.float64()), ("shared", pa.list_(part))]))
+
+    return differences
+
+
 def _alike(least: float) -> Column:
     """Whether the samples of ``sketch`` and ``leader_sketch`` make a similarity of ``least`` plausible.
 
@@ -67,38 +115,68 @@ def _close_groups(links: DataFrame) -> DataFrame:
     return both.join(nearest, "b").groupBy(F.col("a").alias("node")).agg(F.min("component").alias("component"))
 
 
-def _linked_components(members: DataFrame, texts: DataFrame, similar, least: float) -> DataFrame:
-    """(node, component) for the nodes with a verified link to another that shares a bucket with them.
+def _with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs (leader, node) with ``leader_text`` and ``node_text``."""
+    left, right = (texts.select(F.col("node").alias(n), F.col("text").alias(f"{n}_text")) for n in ("leader", "node"))
+    return pairs.join(right, "node").join(left, "leader")
+
 
-    ``members`` has (bucket, node, central, sketch). A group of linked nodes is
-    open in a bucket while none of its nodes has led there. The most central
-    open group of a bucket always leads; from the second round on others are
-    drawn to lead as well, sixteen times as many in each round, so that a few
-    rounds are enough for a bucket whose texts are all different.
+def _led_links(members: DataFrame, texts: DataFrame, similar, least: float) -> DataFrame:
+    """Verified links (a, b) of texts with the leaders of their buckets.
+
+    A group of linked nodes is open in a bucket while none of its nodes has led
+    there. In each round the most central open group of a bucket leads.
     """
-    links, more = members.sparkSession.createDataFrame([], "a long, b long"), 0
+    links, first = members.sparkSession.createDataFrame([], "a long, b long"), True
     members = members.withColumn("led", F.lit(False))
     while True:
-        grouped = members if not more else members.join(_close_groups(links), "node", "left")
-        component = F.coalesce("component", "node") if more else F.col("node")
+        grouped = members if first else members.join(_close_groups(links), "node", "left")
+        component = F.col("node") if first else F.coalesce("component", "node")
         members = cut_lineage(grouped.withColumn("component", component))
         best = F.max(F.struct("central", "node", "sketch")).alias("best")
         groups = members.groupBy("bucket", "component").agg(best, F.bool_or("led").alias("settled"), F.count_if(~F.col("led")).alias("left"))
-        central = F.max(F.when(~F.col("settled"), F.struct("best.central", "best.node"))).alias("first")
-        buckets = groups.groupBy("bucket").agg(central, F.count("*").alias("n_groups"), F.count_if(~F.col("settled")).alias("n_open"), F.sum("left").alias("n_left"))
-        drawn = F.pmod(F.xxhash64("component", F.lit(more)), F.col("n_open")) < more
-        leading = groups.where("not settled").join(buckets.where("n_groups > 1 and n_open > 0 and n_left > 1"), "bucket").where((F.col("best.node") == F.col("first.node")) | drawn)
-        leaders = cut_lineage(leading.select("bucket", F.col("best.node").alias("leader"), F.col("component").alias("of_leader"), F.col("best.sketch").alias("leader_sketch")))
-        if leaders.isEmpty():
-            return connected_components(links)
+        central = F.max(F.when(~F.col("settled"), F.struct("best", "component"))).alias("first")
+        buckets = groups.groupBy("bucket").agg(central, F.count("*").alias("n_groups"), F.sum("left").alias("n_left"))
+        leading = buckets.where("n_groups > 1 and first is not null and n_left > 1")
+        leaders = cut_lineage(leading.selectExpr("bucket", "first.best.node as leader", "first.component as of_leader", "first.best.sketch as leader_sketch"))
         pairs = members.where("not led").join(leaders, (members["bucket"] == leaders["bucket"]) & (F.col("component") != F.col("of_leader")) & _alike(least))
         pairs = pairs.select("leader", "node", F.least("leader", "node").alias("a"), F.greatest("leader", "node").alias("b")).dropDuplicates(["a", "b"])
-        left, right = (texts.select(F.col("node").alias(n), F.col("text").alias(f"{n}_text")) for n in ("leader", "node"))
-        joined = pairs.join(right, "node").join(left, "leader")
-        links = cut_lineage(joined.where(similar("leader_text", "node_text")).select("a", "b").union(links))
+        compared = cut_lineage(_with_texts(pairs, texts).select("a", "b", similar("leader_text", "node_text").alias("linked")))
+        n, n_linked = compared.agg(F.count("*"), F.count_if("linked")).first()
+        links = cut_lineage(compared.where("linked").select("a", "b").union(links))
+        if n_linked <= WORTH_LEADING * n:
+            return links
         leads = leaders.select("bucket", F.col("leader").alias("node"), F.lit(True).alias("leads"))
         members = members.join(leads, ["bucket", "node"], "left").select("bucket", "node", "central", "sketch", F.expr("led or leads is not null").alias("led"))
-        more = 16 * more or 16
+        first = False
+
+
+def _linked_components(members: DataFrame, texts: DataFrame, similar, differences, least: float) -> DataFrame:
+    """(node, component) for the nodes with a verified link to another that shares a bucket with them.
+
+    ``members`` has (bucket, node, central, sketch).
+    """
+    links = _led_links(members, texts, similar, least)
+    grouped = members.join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    grouped = cut_lineage(grouped)
+    central = grouped.groupBy("bucket").agg(F.max(F.struct("central", "node")).alias("best")).selectExpr("bucket", "best.node as leader")
+    others = grouped.join(central, "bucket").where("node != leader")
+    split = others.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    open_nodes = others.join(split, "bucket").select("leader", "node", "component", "sketch").dropDuplicates(["leader", "node"])
+    differing = _with_texts(open_nodes, texts).withColumn("d", differences("leader_text", "node_text"))
+    marked = cut_lineage(differing.select("leader", "node", "component", "sketch", "d.cost", "d.free", F.explode("d.shared").alias("s")).select("*", "s.mark", "s.rest").drop("s"))
+    # Most differences are a single text's own; those of many texts are dealt out in parts.
+    common = marked.groupBy("leader", "mark").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
+    common = common.where("low != high").select("leader", "mark", F.ceil(F.col("n") / PART_ROWS).cast("int").alias("parts"))
+    marked = marked.join(common, ["leader", "mark"])
+    ones = marked.withColumn("part", F.expr("pmod(xxhash64(node), parts)").cast("int"))
+    names = {c: f"leader_{c}" for c in ("node", "component", "sketch", "cost", "rest")}
+    all_parts = marked.withColumn("part", F.explode(F.expr("sequence(0, parts - 1)"))).drop("free", "parts").withColumnsRenamed(names)
+    enough = F.least("rest", "leader_rest") >= F.col("cost") + F.col("leader_cost") - F.col("free")
+    pairs = ones.join(all_parts, ["leader", "mark", "part"]).where((F.col("node") < F.col("leader_node")) & (F.col("component") != F.col("leader_component")) & enough & _alike(least))
+    pairs = pairs.select(F.col("leader_node").alias("leader"), "node").distinct()
+    found = _with_texts(pairs, texts).where(similar("leader_text", "node_text")).select(F.col("node").alias("a"), F.col("leader").alias("b"))
+    return connected_components(links.union(found))
 
 
 def near_duplicate_classes(documents: DataFrame, key: str = "doc_id", least: float = LEAST_SIMILARITY) -> DataFrame:
@@ -137,7 +215,7 @@ def near_duplicate_classes(documents: DataFrame, key: str = "doc_id", least: flo
     wanted = members.select("node").distinct().join(nodes.select("node", "first_id"), "node")
     same = (column(rows, node) == wanted["node"]) & column(rows, key).eqNullSafe(wanted["first_id"])
     texts = cut_lineage(rows.join(wanted, same).select(wanted["node"], column(rows, "text").alias("text")))
-    components = _linked_components(members, texts, _similar(documents, rarities, least), least)
+    components = _linked_components(members, texts, _similar(documents, rarities, least), _differences(documents, rarities, least), least)
 
     labelled = nodes.select("node", "first_id", "copies").join(components, "node", "left")
     labelled = cut_lineage(labelled.withColumn("component", F.coalesce("component", "node")))

@@ -68,6 +68,22 @@ def test_many_near_copies_of_one_text_are_one_class(spark):
     assert all(r.class_id == r.doc_id for r in found if r.doc_id >= 1000)
 
 
+def test_two_groups_are_joined_by_their_only_bridge(spark):
+    # Made-up words. In each family, texts lie on a line from one version to another, many near both ends and one pair between.
+    draw, rows = random.Random(5), []
+    for family in range(60):
+        old, new = ([f"{side}{family}_{i}" for i in range(200)] for side in "on")
+        for changed in (*[0] * 15, 4, 18, *[22] * 15):
+            words = new[:changed] + old[changed:]
+            if changed in (0, 22):
+                words[draw.randrange(60, 200)] = f"x{len(rows)}"
+            rows.append((len(rows), " ".join(words)))
+    found = near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    classes, texts = {r.doc_id: r.class_id for r in found}, dict(rows)
+    assert not [p for p in similar_pairs(texts, 0.82) if classes[p[0]] != classes[p[1]]]
+    assert len(set(classes.values())) == 60
+
+
 def test_odd_rows(spark):
     rows = [(None, "a b", 1), (1, None, 1), (2, "", 1), (3, "a b", 1), (4, "a  b", 1), (5, "b a", 1), (5, "b a", 1)]
     documents = spark.createDataFrame(rows, "doc_id long, text string, Class_Size int")
