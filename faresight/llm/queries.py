@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from faresight.llm.centroid_clusters import cluster_vectors, complete, whole_components, with_inertia
 from faresight.llm.domain_scores import fit_domain_model, score_domain
 from faresight.llm.exact_duplicates import mark_exact_duplicates
 from faresight.llm.histogram_shards import shard_documents
@@ -101,3 +103,13 @@ def domain_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 def shared_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Find the passages that documents share with an earlier one, word for word or nearly so."""
     return find_shared_passages(read_source(spark, source_dir, "documents").select("doc_id", "text"))
+
+
+def vector_clusters(spark: SparkSession, source_dir: str, k: int = 8, rounds: int = 10, scale: int = 1024) -> DataFrame:
+    """Cluster all complete embeddings of 64 components around centroids that start at pseudorandom ones."""
+    embeddings = read_source(spark, source_dir, "embeddings").where(complete(F.col("embedding"), 64))
+    vectors = embeddings.select("vec_id", whole_components(F.col("embedding"), scale).alias("vector"))
+    drawn = F.sha2(F.concat(F.lit("3:"), F.col("vec_id").cast("string")), 256)
+    first = vectors.orderBy(drawn, "vector").limit(k).select("vector").collect()
+    clustered, centroids = cluster_vectors(vectors, np.array([r.vector for r in first], dtype=np.int64).reshape(len(first), 64), rounds)
+    return with_inertia(clustered, centroids)
