@@ -14,6 +14,7 @@ from faresight.llm.exact_duplicates import mark_exact_duplicates
 from faresight.llm.histogram_shards import shard_documents
 from faresight.llm.length_buckets import pack
 from faresight.llm.near_duplicates import near_duplicate_classes
+from faresight.llm.ngram_join import link_by_ngrams
 from faresight.llm.quality_rules import fit_quality_trees, judge_quality
 from faresight.llm.shared_passages import find_shared_passages
 from faresight.llm.site_quality import judge_by_site, train_on_labels
@@ -113,3 +114,8 @@ def vector_clusters(spark: SparkSession, source_dir: str, k: int = 8, rounds: in
     first = vectors.orderBy(drawn, "vector").limit(k).select("vector").collect()
     clustered, centroids = cluster_vectors(vectors, np.array([r.vector for r in first], dtype=np.int64).reshape(len(first), 64), rounds)
     return with_inertia(clustered, centroids)
+
+
+def similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Link documents that have at least 90 % of their three-word shingles in common."""
+    return link_by_ngrams(read_source(spark, source_dir, "documents"))
