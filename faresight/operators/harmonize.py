@@ -89,7 +89,7 @@ def _casts(mapping: dict[str, str]) -> dict[str, str]:
     return {dst: cast_sql(src, _TYPES[dst]) for src, dst in mapping.items()}
 
 
-def _conform(exprs: dict[str, str], keep: tuple[str, ...] = ()) -> list[str]:
+def conform(exprs: dict[str, str], keep: tuple[str, ...] = ()) -> list[str]:
     """Canonical projection as SQL text: mapped expressions, typed NULL for the rest, then ``keep``."""
     out = []
     for f in CANONICAL_SCHEMA.fields:
@@ -98,11 +98,8 @@ def _conform(exprs: dict[str, str], keep: tuple[str, ...] = ()) -> list[str]:
     return out + [quote(c) for c in keep]
 
 
-def harmonize_legacy(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Era A (2009-2014): free-text vendor, text payments matched upper-cased.
-
-    ``keep`` names extra input columns carried after the canonical ones.
-    """
+def legacy_columns() -> dict[str, str]:
+    """SQL text of the canonical columns over era A's raw columns."""
     exprs = _casts(LEGACY_CASTS)
     exprs.update(
         Vendor=quote("vendor_name"),
@@ -111,11 +108,19 @@ def harmonize_legacy(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         PaymentType=payment_label_sql(quote("payment_type"), upper_case=True),
         year="year", month="month",
     )
-    return raw.selectExpr(*_conform(exprs, keep))
+    return exprs
 
 
-def harmonize_tpep(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Era B (2015 to mid-2016): vendor id kept as text, payments matched exactly."""
+def harmonize_legacy(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Era A (2009-2014): free-text vendor, text payments matched upper-cased.
+
+    ``keep`` names extra input columns carried after the canonical ones.
+    """
+    return raw.selectExpr(*conform(legacy_columns(), keep))
+
+
+def tpep_columns() -> dict[str, str]:
+    """SQL text of the canonical columns over era B's raw columns."""
     exprs = _casts(TPEP_CASTS)
     exprs.update(
         Vendor=quote("VendorID"),
@@ -124,15 +129,16 @@ def harmonize_tpep(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         PaymentType=payment_label_sql(quote("payment_type")),
         year="year", month="month",
     )
-    return raw.selectExpr(*_conform(exprs, keep))
+    return exprs
 
 
-def harmonize_zoned(raw: DataFrame, zones: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Eras C and D (mid-2016 on): zone ids instead of coordinates, vendor decoded.
+def harmonize_tpep(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Era B (2015 to mid-2016): vendor id kept as text, payments matched exactly."""
+    return raw.selectExpr(*conform(tpep_columns(), keep))
 
-    A trip multiplies when its zone id is listed more than once in ``zones``.
-    """
-    joined = with_zones(raw, zones)
+
+def zoned_columns() -> dict[str, str]:
+    """SQL text of the canonical columns over those of eras C and D with their zone names."""
     exprs = _casts(ZONED_CASTS)
     exprs.update(
         Vendor=vendor_name_sql(quote("VendorID")),
@@ -143,7 +149,15 @@ def harmonize_zoned(raw: DataFrame, zones: DataFrame, keep: tuple[str, ...] = ()
         DropOffBorough="DropOffBorough", DropOffZone="DropOffZone",
         year="year", month="month",
     )
-    return joined.selectExpr(*_conform(exprs, keep))
+    return exprs
+
+
+def harmonize_zoned(raw: DataFrame, zones: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Eras C and D (mid-2016 on): zone ids instead of coordinates, vendor decoded.
+
+    A trip multiplies when its zone id is listed more than once in ``zones``.
+    """
+    return with_zones(raw, zones).selectExpr(*conform(zoned_columns(), keep))
 
 
 def unified_trips(legacy: DataFrame, tpep: DataFrame, zoned: DataFrame, zones: DataFrame) -> DataFrame:
