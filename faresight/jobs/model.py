@@ -12,7 +12,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faresight.ml import features, scenarios, tip_model
+from faresight.ml import features, model_reports, scenarios, tip_model
 from faresight.ml.tip_model import TrainedModel
 from faresight.sources.locations import warehouse_path
 from faresight.sources.tables import whatif_requests
@@ -134,3 +134,23 @@ def build_scenarios(spark: SparkSession, source_dir: str) -> DataFrame:
 def what_if_tips(spark: SparkSession, source_dir: str, model_path: str | None = None) -> DataFrame:
     trained = trained_model(spark, source_dir, model_path)
     return scenarios.what_if_tips(trained.model, whatif_requests(spark, source_dir))
+
+
+def scored_trips_report(spark: SparkSession, source_dir: str, model_path: str | None = None,
+                        view: str = "scored_test_trips") -> DataFrame:
+    """Publishes the scored test trips as ``view`` and reports through it how well tips are predicted."""
+    trained = trained_model(spark, source_dir, model_path)
+    _, test = tip_model.train_and_test(canonical_trips(spark, source_dir))
+    model_reports.publish_scored_trips(trained.model, test, view)
+    return model_reports.scored_trips_report(spark, view)
+
+
+def compare_tip_models(spark: SparkSession, source_dir: str, model_path: str | None = None) -> DataFrame:
+    """Compares the forest with the linear model and saves the better one at ``model_path``."""
+    path = model_path or f"{default_model_path(spark, source_dir)}-better"
+    return model_reports.compare_tip_models(canonical_trips(spark, source_dir), path)
+
+
+def backtest_tip_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Predicts the tips of each year with a model of all years before it."""
+    return model_reports.backtest_tip_model(canonical_trips(spark, source_dir))

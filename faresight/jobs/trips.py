@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from faresight.plans import codes, raw_checks, trip_stats
+from faresight.plans import codes, raw_checks, trip_flows, trip_stats
 from faresight.sources.trips import canonical_trips, raw_tables, read_zones
 from faresight.operators.harmonize import harmonize_legacy, harmonize_tpep, harmonize_zoned
 
@@ -34,12 +34,6 @@ def trips_by_payment(spark: SparkSession, source_dir: str) -> DataFrame:
     return trip_stats.trips_by_payment(canonical_trips(spark, source_dir))
 
 
-def create_trips_view(spark: SparkSession, source_dir: str, name: str = "all_trips") -> DataFrame:
-    """Names the canonical trips for SQL queries without writing them."""
-    canonical_trips(spark, source_dir).createOrReplaceTempView(name)
-    return spark.table(name)
-
-
 def trips_by_month(spark: SparkSession, source_dir: str, before_year: int = 2016) -> DataFrame:
     return trip_stats.trips_by_month(canonical_trips(spark, source_dir), before_year)
 
@@ -161,3 +155,15 @@ def cast_failure_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def trip_duration_check(spark: SparkSession, source_dir: str) -> DataFrame:
     return trip_stats.trip_duration_check(canonical_trips(spark, source_dir))
+
+
+def peak_trips_under_way(spark: SparkSession, source_dir: str) -> DataFrame:
+    return trip_flows.peak_trips_under_way(canonical_trips(spark, source_dir))
+
+
+def zone_travel_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    return trip_flows.zone_travel_times(canonical_trips(spark, source_dir))
+
+
+def daily_revenue_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    return trip_flows.daily_revenue_trend(canonical_trips(spark, source_dir))

@@ -282,6 +282,12 @@ def tree_nodes(spark: SparkSession, model_path: str) -> DataFrame:
     return nodes.groupBy("tree_id").applyInPandas(_tree_table, _NODE_SCHEMA)
 
 
+def linear(reg: float = 0.0, elastic_net: float = 0.5) -> LinearRegression:
+    """The linear alternative: least squares with an intercept."""
+    return LinearRegression(featuresCol="features", labelCol=LABEL, regParam=reg, elasticNetParam=elastic_net,
+                            fitIntercept=True, standardization=True, solver="normal", loss="squaredError")
+
+
 def fit_tip_linear(rows: DataFrame, reg: float = 0.0, elastic_net: float = 0.5) -> DataFrame:
     """Least-squares fit of the tip on the seven features taken as plain numbers.
 
@@ -289,9 +295,7 @@ def fit_tip_linear(rows: DataFrame, reg: float = 0.0, elastic_net: float = 0.5)
     equations are accumulated across the cluster; only the 8 x 8 system
     reaches the driver.
     """
-    lr = LinearRegression(featuresCol="features", labelCol=LABEL, regParam=reg, elasticNetParam=elastic_net,
-                          fitIntercept=True, standardization=True, solver="normal", loss="squaredError")
-    fitted = lr.fit(rows)
+    fitted = linear(reg, elastic_net).fit(rows)
     terms = [("intercept", float(fitted.intercept))]
     terms += [(name, float(v)) for name, v in zip(FEATURES, fitted.coefficients.toArray())]
     return rows.sparkSession.createDataFrame(terms, "term string, coefficient double")
