@@ -7,26 +7,18 @@ session's warehouse, new for every run, so runs never disturb each other.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 
 from faresight.operators import maintenance
 from faresight.operators.harmonize import unified_trips
 from faresight.plans import raw_checks, table_log
 from faresight.sources import landing, trip_table
-from faresight.sources.locations import warehouse_path
+from faresight.sources.locations import run_folder
 from faresight.sources.raw import LEGACY, TPEP, ZONED, read_raw_table
 from faresight.sources.tables import landing_lines, storage_objects, table_files
 from faresight.sources.trips import canonical_trips, read_zones
 
 
-def run_folder(spark: SparkSession, job: str) -> str:
-    """A new folder for one run of ``job`` under the warehouse."""
-    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    return warehouse_path(spark, "runs", f"{job}-{stamp}")
-
-
 def ingest(spark: SparkSession, source_dir: str, table_path: str, name: str = "trips",
            lookup_root: str | None = None) -> DataFrame:
     """Reads every era with its declared text schema, writes the lookups and the partitioned trips table."""
