@@ -3,14 +3,14 @@
 A sound conversation is empty, or user and assistant take turns, the user
 first and the assistant last, perhaps after one system turn. Written as the
 first letters of the roles that is ``(s?(ua)+)?``, so for every length but one
-there is exactly one sound string. Each conversation is aligned with the string
-of every length that can still be cheapest, as in Wagner and Fischer's edit
-distance. The best cost so far limits how far an alignment may stray from the
-diagonal, after Ukkonen.
+there is exactly one sound string. Each conversation is aligned with the
+strings of all lengths, as in Wagner and Fischer's edit distance. The best cost
+so far bounds the band of alignments that are followed, after Ukkonen, and of
+the cheapest ones the edits are traced back and compared.
 
 Conversations are read as streams of turns in order. A task holds a letter and
-a digest for each turn of one conversation, but never its texts. The time for
-one conversation grows with its turns times its cost.
+a digest for each turn of one conversation, but never its texts. Thousands of turns in
+one conversation take seconds.
 """
 
 from __future__ import annotations
@@ -44,36 +44,54 @@ def sound_roles(length: int) -> str:
     return "s" * (length % 2) + "ua" * (length // 2)
 
 
-def _cheapest_edits(turns: str, target: str, most: int) -> tuple[int, str] | None:
-    """Cost and first edits in alphabetical order that turn ``turns`` into ``target``, if it costs at most ``most``."""
-    n, m, far = len(turns), len(target), most + 1
-    low, high = most // DELETE, most // INSERT
-    costs: list[dict[int, int]] = [{} for _ in range(n + 2)]
-
-    def options(i: int, j: int) -> Iterator[tuple[str, int]]:
-        """Edits at turn i and letter j, in alphabetical order, with the cost of all that follows."""
-        if i < n:
-            yield "D", DELETE + costs[i + 1].get(j, far)
-        if j < m and target[j] in ROLES:
-            yield "I", INSERT + costs[i].get(j + 1, far)
-        if i < n and j < m and turns[i] != LOST:
-            after = costs[i + 1].get(j + 1, far) + TRUNCATED * turns[i].isupper()
-            if turns[i].lower() == target[j]:
-                yield "K", after
-            if target[j] in ROLES:
-                yield "R", REROLE + after
-
-    for i in range(n, -1, -1):
-        for j in range(min(m, i + high), max(0, i - low) - 1, -1):
-            costs[i][j] = 0 if (i, j) == (n, m) else min((c for _, c in options(i, j)), default=far)
-    if costs[0][0] > most:
-        return None
-    i, j, edits = 0, 0, []
-    while (i, j) != (n, m):
-        edit = next(e for e, c in options(i, j) if c == costs[i][j])
+def _align_ends(turns: str) -> list[dict[int, int]]:
+    """For each turn, the cost of turning it and all after it into the last letters of a sound string, by their number.
+
+    Sound strings of all lengths end alike, so one table aligns the turns with
+    each of them. Ends that begin with the same letter can replace each other:
+    one that costs more than the cheapest of them so far is never part of a
+    cheapest repair. Only the band of the others is kept.
+    """
+    table = [{length: INSERT * length for length in range(3)}]
+    for turn in reversed(turns):
+        row: dict[int, int] = {}
+
+        def offer(length: int, cost: int, row=row) -> None:
+            row[length] = min(cost, row.get(length, cost))
+
+        for length, cost in table[-1].items():
+            offer(length, cost + DELETE)
+            if turn != LOST:
+                offer(length + 1, cost + TRUNCATED * turn.isupper() + REROLE * (turn.lower() != _letter(length + 1)))
+        for _ in range(2):
+            for length, cost in list(row.items()):
+                offer(length + 1, cost + INSERT)
+        least: dict[str, int] = {}
+        for length, cost in row.items():
+            least[_letter(length)] = min(cost, least.get(_letter(length), cost))
+        table.append({length: cost for length, cost in row.items() if cost == least[_letter(length)]})
+    return table[::-1]
+
+
+def _letter(length: int) -> str:
+    """The letter that the last ``length`` letters of a long sound string begin with."""
+    return "ua"[length % 2] if length else ""
+
+
+def _first_edits(turns: str, table: list[dict[int, int]], i: int, length: int) -> str:
+    """Of the cheapest edits of turn i and all after it, to an end of that length, the first in alphabetical order."""
+    edits = []
+    while i < len(turns) or length:
+        cost = table[i][length]
+        if i < len(turns) and table[i + 1].get(length) == cost - DELETE:
+            edit = "D"
+        elif table[i].get(length - 1) == cost - INSERT:
+            edit = "I"
+        else:
+            edit = "K" if turns[i].lower() == _letter(length) else "R"
         edits.append(edit)
-        i, j = i + (edit != "I"), j + (edit != "D")
-    return costs[0][0], "".join(edits)
+        i, length = i + (edit != "I"), length - (edit != "D")
+    return "".join(edits)
 
 
 @lru_cache(1 << 14)
@@ -84,13 +102,16 @@ def cheapest_repair(turns: str) -> tuple[int, str]:
     first letter of its role, in upper case if its text is truncated. Edits are
     K(eep), R(erole), D(elete) and I(nsert).
     """
-    n = len(turns)
-    best = (DELETE * n, "D" * n)
-    for length in sorted(range(2, 2 * n + 3), key=lambda m: abs(m - n)):
-        apart = INSERT * (length - n) if length > n else DELETE * (n - length)
-        if apart <= best[0]:
-            best = min(best, _cheapest_edits(turns, sound_roles(length), best[0]) or best)
-    return best
+    table = _align_ends(turns)
+    found = [(cost, 0, length) for length, cost in table[0].items() if length % 2 == 0]
+    # An odd length takes a system turn in front, so whatever comes before that turn goes.
+    for i, turn in enumerate(turns):
+        if turn in "sS":
+            front = DELETE * i + TRUNCATED * turn.isupper()
+            found += [(front + cost, i + 1, length) for length, cost in table[i + 1].items() if length and length % 2 == 0]
+    least = min(found)[0]
+    fronts = {i: "D" * (i - 1) + "K" * (i > 0) for cost, i, _ in found if cost == least}
+    return least, min(fronts[i] + _first_edits(turns, table, i, length) for cost, i, length in found if cost == least)
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
