@@ -23,16 +23,18 @@ from pyspark.sql import functions as F
 
 from faresight.llm.components import connected_components
 from faresight.llm.frames import column, columns_except, cut_lineage, free_name
-from faresight.llm.shingles import WeightedSampler, document_shares, each_text, rarity, weighted_jaccard, weighted_shingles
-from faresight.llm.words import mix, split_words
+from faresight.llm.shingles import WeightedSampler, document_shares, rarity, weighted_jaccard, weighted_shingles, words_of
+from faresight.llm.words import mix
 
 #: With 14 bands of 4 samples, texts of similarity 0.8 share a bucket with probability 0.9994.
 BANDS, SAMPLES = 14, 4
 LEAST_SIMILARITY = 0.8
 #: Texts are compared in full unless their samples put them further than this below the similarity asked for.
 MARGIN = 0.25
+#: Parity bits of a text's shingles, in words of 64 bits.
+PARITY_WORDS = 8
 #: New leaders are named while at least this share of their comparisons finds similar texts.
-WORTH_LEADING = 0.05
+WORTH_LEADING = 0.15
 #: A difference that more texts share is joined in several parts.
 PART_ROWS = 500
 RESULT = ("class_id", "class_size", "kept")
@@ -46,8 +48,8 @@ def _similar(texts: DataFrame, rarities, least: float):
     def similar(left: pa.Array, right: pa.Array) -> pa.Array:
         # Pairs of the same leader come together; its shingles are made once.
         unique = left.dictionary_encode()
-        leaders = [weighted_shingles(w, shared.value) for w in each_text(split_words(unique.dictionary))]
-        others = (weighted_shingles(w, shared.value) for w in each_text(split_words(right)))
+        leaders = [weighted_shingles(w, shared.value) for w in words_of(unique.dictionary)]
+        others = (weighted_shingles(w, shared.value) for w in words_of(right))
         return pa.array([weighted_jaccard(leaders[i], other) >= least for i, other in zip(unique.indices.to_pylist(), others, strict=True)])
 
     return similar
@@ -85,8 +87,8 @@ def _differences(texts: DataFrame, rarities, least: float):
     @F.arrow_udf("struct<cost double, free double, shared array<struct<mark long, rest double>>>")
     def differences(left: pa.Array, right: pa.Array) -> pa.Array:
         unique = left.dictionary_encode()
-        leaders = [weighted_shingles(w, shared.value) for w in each_text(split_words(unique.dictionary))]
-        others = (weighted_shingles(w, shared.value) for w in each_text(split_words(right)))
+        leaders = [weighted_shingles(w, shared.value) for w in words_of(unique.dictionary)]
+        others = (weighted_shingles(w, shared.value) for w in words_of(right))
         found = [differing(leaders[i], other) for i, other in zip(unique.indices.to_pylist(), others, strict=True)]
         part = pa.struct([("mark", pa.int64()), ("rest", pa.float64())])
         return pa.array(found, type=pa.struct([("cost", pa.float64()), ("free", pa.float64()), ("shared", pa.list_(part))]))
@@ -94,18 +96,35 @@ def _differences(texts: DataFrame, rarities, least: float):
     return differences
 
 
+def _sketch(samples: np.ndarray, hashes: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Six bits of each sample, one sample a byte, then PARITY_WORDS words of parity bits and the total weight, rounded up.
+
+    A parity bit tells whether the text has an odd number of the distinct shingles that belong to it.
+    """
+    odd = np.bincount((hashes % np.uint64(64 * PARITY_WORDS)).astype(np.int64), minlength=64 * PARITY_WORDS) % 2
+    parts = (samples & np.uint64(63)).astype(np.uint8), np.packbits(odd.astype(bool))
+    return np.concatenate([*(p.view(np.int64) for p in parts), [int(np.ceil(weights.sum(dtype=float)))]])
+
+
 def _alike(least: float) -> Column:
-    """Whether the samples of ``sketch`` and ``leader_sketch`` make a similarity of ``least`` plausible.
+    """Whether ``sketch`` and ``leader_sketch`` leave a similarity of ``least`` possible.
 
-    A sketch has six bits of each sample, one sample a byte. Of texts of that
-    similarity, about one pair in 100,000 has so few equal samples.
+    Of texts of that similarity, about one pair in 100,000 has so few equal
+    samples. Parity bits that differ each stand for a shingle that only one of
+    the texts has, with a weight of at least 1, so they never rule out a
+    similar text.
     """
-    equal = F.lit(BANDS * SAMPLES)
-    for i in range(BANDS * SAMPLES // 8):
-        differing = F.col("sketch")[i].bitwiseXOR(F.col("leader_sketch")[i])
-        # Adding 63 to a byte of six bits sets its seventh bit unless it is zero.
-        equal = equal - F.bit_count((differing + F.lit(0x3F3F3F3F3F3F3F3F)).bitwiseAND(F.lit(0x4040404040404040)))
-    return equal >= (least - MARGIN) * BANDS * SAMPLES
+    equal, differing = F.lit(BANDS * SAMPLES), F.lit(0)
+    n_samples = BANDS * SAMPLES // 8
+    for i in range(n_samples + PARITY_WORDS):
+        unequal = F.col("sketch")[i].bitwiseXOR(F.col("leader_sketch")[i])
+        if i < n_samples:
+            # Adding 63 to a byte of six bits sets its seventh bit unless it is zero.
+            equal = equal - F.bit_count((unequal + F.lit(0x3F3F3F3F3F3F3F3F)).bitwiseAND(F.lit(0x4040404040404040)))
+        else:
+            differing = differing + F.bit_count(unequal)
+    weight = F.col("sketch")[n_samples + PARITY_WORDS] + F.col("leader_sketch")[n_samples + PARITY_WORDS]
+    return (equal >= (least - MARGIN) * BANDS * SAMPLES) & (differing * (1 + least) <= weight * (1 - least) + 1e-6)
 
 
 def _close_groups(links: DataFrame) -> DataFrame:
@@ -198,8 +217,11 @@ def near_duplicate_classes(documents: DataFrame, key: str = "doc_id", least: flo
     @F.arrow_udf("struct<bands array<long>, sketch array<long>>")
     def signature(texts: pa.Array) -> pa.Array:
         sampler = WeightedSampler(BANDS, SAMPLES)
-        samples = [sampler.samples(*weighted_shingles(w, shared.value)) for w in each_text(split_words(texts))]
-        columns = [sampler.banded(s) for s in samples], [(s & np.uint64(63)).astype(np.uint8).view(np.int64) for s in samples]
+        columns = [], []
+        for weighted in (weighted_shingles(w, shared.value) for w in words_of(texts)):
+            samples = sampler.samples(*weighted)
+            columns[0].append(sampler.banded(samples))
+            columns[1].append(_sketch(samples, *weighted))
         return pa.StructArray.from_arrays([pa.array(c, type=pa.list_(pa.int64())) for c in columns], ["bands", "sketch"])
 
     signed = rows.select(F.col(node).alias("node"), column(rows, key).alias("id"), signature("text").alias("signature"))

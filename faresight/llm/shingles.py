@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faresight.llm.words import Words, mix, split_words, windows
+from faresight.llm.words import Words, mix, slices, split_words, windows
 
 SHINGLE_WORDS = 5
 CELL_BITS = 16
@@ -39,6 +39,12 @@ def each_text(words: Words) -> Iterator[np.ndarray]:
         yield words.hashes[begin:end]
 
 
+def words_of(texts: pa.Array) -> Iterator[np.ndarray]:
+    """The hashed words of each text; those of a few texts are held at a time."""
+    for _, part in slices(texts):
+        yield from each_text(split_words(part))
+
+
 def cells(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - CELL_BITS)).astype(np.int64)
 
@@ -49,7 +55,7 @@ def document_shares(texts: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, documents = np.zeros(1 << CELL_BITS, dtype=np.int64), 0
         for batch in batches:
-            for words in each_text(split_words(batch.column(0))):
+            for words in words_of(batch.column(0)):
                 documents += 1
                 found[np.unique(cells(shingles(words)))] += 1
         cell = np.append(np.flatnonzero(found), -1)
