@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from faresight.llm.boosted_trees import BoostedTrees, fit_boosted_trees
 from faresight.llm.frames import with_fields
-from faresight.llm.words import split_words, text_bytes, windows
+from faresight.llm.words import slices, split_words, text_bytes, windows
 
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
@@ -81,6 +81,11 @@ def _repeated_words(words: np.ndarray) -> int:
 
 def text_counts(texts: pa.Array) -> dict[str, np.ndarray]:
     """The facts named in COUNTS for each text of an Arrow string array; a null text has none of anything."""
+    parts = [_counts(part) for _, part in slices(texts)] or [_counts(texts)]
+    return {name: np.concatenate([p[name] for p in parts]) for name in COUNTS}
+
+
+def _counts(texts: pa.Array) -> dict[str, np.ndarray]:
     data, bounds = text_bytes(texts)
     words = split_words(texts)
     each = [words.hashes[a:b] for a, b in zip(words.offsets[:-1], words.offsets[1:], strict=True)]

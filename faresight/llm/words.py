@@ -83,14 +83,22 @@ def _split_range(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.n
     return mix(np.add.reduceat(weighed, starts - starts[0])), starts, ends
 
 
+def _word_end(data: np.ndarray, place: int) -> int:
+    """The end of the word at ``place``, searched in ranges."""
+    while place < len(data):
+        spaces = np.flatnonzero(_IS_WORD[data[place : place + RANGE_BYTES]] == 0)
+        if len(spaces):
+            return place + int(spaces[0])
+        place += RANGE_BYTES
+    return len(data)
+
+
 def split_words(texts: pa.Array) -> Words:
     """Every word of every text of an Arrow string array."""
     data, bounds = text_bytes(texts)
     parts, first = [], 0
     while first < len(data):
-        last = min(len(data), first + RANGE_BYTES)
-        while last < len(data) and _IS_WORD[data[last]]:
-            last += 1
+        last = _word_end(data, min(len(data), first + RANGE_BYTES))
         inner = bounds[np.searchsorted(bounds, first) : np.searchsorted(bounds, last)]
         hashes, starts, ends = _split_range(data[first:last], inner - first)
         parts.append((hashes, starts + first, ends + first))
