@@ -36,12 +36,16 @@ WIDTH, LEAST_PERCENT = 3, 90
 CELL_BITS = 18
 #: A prefix n-gram that more sets share is joined in several parts.
 PART_ROWS = 500
-MEMBER = "token long, place int, indexed boolean, low long, high long"
+#: Text whose words are held at a time.
+SLICE_BYTES = 1 << 20
+#: Up to so many keys are sent to all tasks to fetch their texts; more are joined with a shuffle.
+MOST_SENT = 1_000_000
+PREFIX = "tokens array<long>, low array<long>, high array<long>"
 
 
 def ngram_sets(texts: pa.Array, width: int = WIDTH) -> Iterator[np.ndarray]:
     """The distinct n-grams of each text in ascending order of their hashes, A to Z read as lower case."""
-    for _, part in slices(texts):
+    for _, part in slices(texts, SLICE_BYTES):
         for words in each_text(split_words(pc.ascii_lower(part))):
             yield np.unique(shingles(words, width))
 
@@ -76,32 +80,26 @@ def least_common(sizes: int, percent: int) -> int:
     return -(-percent * sizes // (100 + percent))
 
 
-def prefix(ngrams: np.ndarray, counts: np.ndarray, percent: int) -> dict[str, np.ndarray]:
-    """The MEMBER fields of a set's first n-grams, rare ones first.
-
-    Those that are ``indexed`` are enough to meet any larger set.
-    """
+def prefix(ngrams: np.ndarray, counts: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A set's first n-grams, rare ones first, each with two words of parity bits of what follows it."""
     n = len(ngrams)
     ordered = ngrams[np.lexsort((ngrams, counts[_cells(ngrams)]))]
     length = n + percent * n // -100 + 1 if n else 0
     bits = np.uint64(1) << (ordered & np.uint64(63))
     sides = [np.where((ordered >> np.uint64(6)) & np.uint64(1) == side, bits, np.uint64(0)) for side in (0, 1)]
     after = [np.bitwise_xor.reduce(s) ^ np.bitwise_xor.accumulate(s)[:length] for s in sides]
-    places = np.arange(length, dtype=np.int32)
-    return {
-        "token": ordered[:length].view(np.int64),
-        "place": places,
-        "indexed": places <= n - least_common(2 * n, percent),
-        "low": after[0].view(np.int64),
-        "high": after[1].view(np.int64),
-    }
+    return ordered[:length].view(np.int64), after[0].view(np.int64), after[1].view(np.int64)
 
 
 def can_be_similar(a: str, b: str, percent: int) -> Column:
-    """Whether two members with a common n-gram pass the filters, if it is the first that they share."""
+    """Whether two members with a common n-gram pass the filters, if it is the first that they share.
+
+    The smaller set needs a shorter prefix to meet the larger one.
+    """
     total = f"({a}.n + {b}.n)"
     common = f"(({percent} * {total} + {99 + percent}) div {100 + percent})"
-    smaller_indexed = f"if(({a}.n, {a}.node) < ({b}.n, {b}.node), {a}.indexed, {b}.indexed)"
+    foremost = (f"{x}.place <= {x}.n - ({2 * percent} * {x}.n + {99 + percent}) div {100 + percent}" for x in (a, b))
+    smaller_indexed = "if(({0}.n, {0}.node) < ({1}.n, {1}.node), {2}, {3})".format(a, b, *foremost)
     length = f"100 * least({a}.n, {b}.n) >= {percent} * greatest({a}.n, {b}.n)"
     position = f"least({a}.n - {a}.place, {b}.n - {b}.place) >= {common}"
     differing = f"{a}.place + {b}.place + bit_count({a}.low ^ {b}.low) + bit_count({a}.high ^ {b}.high)"
@@ -114,8 +112,8 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     @F.arrow_udf("boolean")
     def similar(left: pa.Array, right: pa.Array) -> pa.Array:
         found = []
-        for a, b in zip(left.to_pylist(), right.to_pylist(), strict=True):
-            x, y = np.frombuffer(a, dtype=np.uint64), np.frombuffer(b, dtype=np.uint64)
+        for pair in zip(left, right, strict=True):
+            x, y = (np.frombuffer(ngrams.as_buffer(), dtype=np.uint64) for ngrams in pair)
             both = np.sort(np.concatenate((x, y)))
             found.append(int((both[1:] == both[:-1]).sum()) >= least_common(len(x) + len(y), percent))
         return pa.array(found, type=pa.bool_())
@@ -161,47 +159,49 @@ def link_by_ngrams(documents: DataFrame, key: str = "doc_id", width: int = WIDTH
     texts = documents.select(column(documents, key).alias("id"), column(documents, "text").alias("text"))
     counts = documents.sparkSession.sparkContext.broadcast(ngram_counts(texts.select("text"), width))
 
-    @F.arrow_udf(f"node long, n int, members array<struct<{MEMBER}>>")
+    @F.arrow_udf(f"node long, n int, {PREFIX}")
     def signature(values: pa.Array) -> pa.Array:
-        nodes, sizes, members = [], [], [prefix(np.zeros(0, dtype=np.uint64), counts.value, percent)]
+        nodes, sizes, prefixes = [], [], [prefix(np.zeros(0, dtype=np.uint64), counts.value, percent)]
         for ngrams in ngram_sets(values, width):
             nodes.append(set_hash(ngrams))
             sizes.append(len(ngrams))
-            members.append(prefix(ngrams, counts.value, percent))
-        bounds = np.cumsum([len(m["token"]) for m in members], dtype=np.int32)
-        fields = {name: np.concatenate([m[name] for m in members]) for name in members[0]}
-        listed = pa.ListArray.from_arrays(pa.array(bounds), pa.StructArray.from_arrays(list(map(pa.array, fields.values())), list(fields)))
-        return pa.StructArray.from_arrays([pa.array(nodes, pa.int64()), pa.array(sizes, pa.int32()), listed], ["node", "n", "members"])
+            prefixes.append(prefix(ngrams, counts.value, percent))
+        bounds = pa.array(np.cumsum([len(p[0]) for p in prefixes], dtype=np.int32))
+        lists = [pa.ListArray.from_arrays(bounds, pa.array(np.concatenate(x))) for x in zip(*prefixes, strict=True)]
+        return pa.StructArray.from_arrays([pa.array(nodes, pa.int64()), pa.array(sizes, pa.int32()), *lists], ["node", "n", "tokens", "low", "high"])
 
     @F.arrow_udf("node long, ngrams binary")
     def whole_set(values: pa.Array) -> pa.Array:
-        sets = list(ngram_sets(values, width))
-        columns = [pa.array(map(set_hash, sets), pa.int64()), pa.array((x.tobytes() for x in sets), pa.binary())]
-        return pa.StructArray.from_arrays(columns, ["node", "ngrams"])
-
-    signed = texts.select("id", signature("text").alias("s")).select("id", "s.*")
-    found = cut_lineage(signed.select("id", "node", "n", F.when(F.col("n") > 0, F.col("members")).alias("members")))
-    nodes = found.where("n > 0").groupBy("node").agg(F.min("id").alias("first_id"), F.any_value("n").alias("n"), F.any_value("members").alias("members"))
-
-    members = nodes.select("node", "n", F.inline("members"))
-    foremost = F.min(F.when(F.col("indexed"), F.struct("place", "n", "node", "indexed", "low", "high"))).alias("first")
-    shared = members.groupBy("token").agg(F.count("*").alias("size"), foremost).where("size > 1 and first is not null")
-    members = cut_lineage(members.join(shared.drop("size"), "token"))
-    met = members.alias("m").where("m.node != m.first.node").where(can_be_similar("m", "m.first", percent))
+        nodes, sets = [], []
+        for ngrams in ngram_sets(values, width):
+            nodes.append(set_hash(ngrams))
+            sets.append(ngrams.tobytes())
+        return pa.StructArray.from_arrays([pa.array(nodes, pa.int64()), pa.array(sets, pa.binary())], ["node", "ngrams"])
+
+    found = cut_lineage(texts.select("id", signature("text").alias("s")).select("id", "s.*"))
+    firsts = [F.any_value(c).alias(c) for c in ("n", "tokens", "low", "high")]
+    nodes = found.where("n > 0").groupBy("node").agg(*firsts)
+    each = F.posexplode(F.arrays_zip("tokens", "low", "high")).alias("place", "each")
+    members = nodes.select("node", "n", each).selectExpr("each.tokens as token", "node", "n", "place", "each.low", "each.high")
+    shared = members.groupBy("token").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least != most")
+    members = cut_lineage(members.join(shared.select("token"), "token"))
+
+    foremost = members.groupBy("token").agg(F.min(F.struct("place", "n", "node", "low", "high")).alias("first"))
+    met = members.join(foremost, "token").alias("m").where("m.node != m.first.node").where(can_be_similar("m", "m.first", percent))
     met = cut_lineage(met.select(*_ordered_pair("m.node", "m.first.node")).distinct())
-    members = members.drop("first")
 
     def sets_of(pairs: DataFrame) -> DataFrame:
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-        firsts = found.join(wanted, "node").groupBy("node").agg(F.min("id").alias("id"))
-        rows = texts.join(firsts, texts["id"].eqNullSafe(firsts["id"])).select("node", whole_set("text").alias("s"))
+        keys = cut_lineage(found.select("id", "node").join(wanted, "node").groupBy("node").agg(F.min("id").alias("id")))
+        keys = F.broadcast(keys) if keys.count() <= MOST_SENT else keys
+        rows = texts.join(keys, texts["id"].eqNullSafe(keys["id"])).select("node", whole_set("text").alias("s"))
         # Rows may share a key and differ in their texts.
         return cut_lineage(rows.where("node = s.node").select("node", "s.ngrams"))
 
     links = cut_lineage(_verified(met, sets_of(met), percent))
     others = cut_lineage(_between_groups(members, connected_components(links), percent).distinct())
     links = links.union(_verified(others, sets_of(others), percent))
-    labels = found.join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    labels = found.select("id", "node", "n").join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = labels.where("n > 0").groupBy("component").agg(F.min("id").alias("component_id"))
     rows = labels.join(smallest, "component", "left")
     component = F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("id"))
