@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from faresight.operators import maintenance
 from faresight.operators.harmonize import unified_trips
+from faresight.operators.upkeep import OwnTable, keep_table
 from faresight.plans import raw_checks, table_log
 from faresight.sources import landing, trip_table
 from faresight.sources.locations import run_folder
@@ -86,6 +87,12 @@ def materialize_trip_dataset(spark: SparkSession, source_dir: str, dataset_path:
     return spark.table(name)
 
 
+def trip_table_upkeep(spark: SparkSession, source_dir: str, name: str = "trips_kept") -> DataFrame:
+    """Ingests, compacts, cleans up, refreshes, restarts and compacts a trips table; one row for each month."""
+    landed = landing.parse_landing_lines(landing_lines(spark, source_dir), read_zones(spark, source_dir))
+    return keep_table(OwnTable(spark, name), canonical_trips(spark, source_dir), landed.drop("file_path", "line_no"))
+
+
 def vacuum_table(spark: SparkSession, source_dir: str, now: str = "2018-05-25 00:00:00",
                  retention_hours: int = table_log.DEFAULT_RETENTION_HOURS) -> DataFrame:
     """Objects that can be deleted from the table's storage; fails when a live file is missing there."""

@@ -45,8 +45,8 @@ def record_moves(spark: SparkSession, path: str, moves: list[tuple[int, int, str
         spark.createDataFrame(rows, MOVES_SCHEMA).coalesce(1).write.mode("append").parquet(_moves_path(path))
 
 
-def moved_months(spark: SparkSession, path: str) -> dict[tuple[int, int], str]:
-    """The months that live outside the table's folder, with their folders (at most one per calendar month)."""
+def month_locations(spark: SparkSession, path: str) -> dict[tuple[int, int], str | None]:
+    """Where each month lives that ever left the table's folder; None if it is back (at most one per calendar month)."""
     try:
         moves = spark.read.schema(MOVES_SCHEMA).parquet(_moves_path(path))
     except AnalysisException as err:
@@ -54,7 +54,12 @@ def moved_months(spark: SparkSession, path: str) -> dict[tuple[int, int], str]:
             raise
         return {}
     latest = moves.groupBy(*PARTITION_COLUMNS).agg(F.max_by("location", "moved_at").alias("location"))
-    return {(r["year"], r["month"]): r["location"] for r in latest.where("location IS NOT NULL").collect()}
+    return {(r["year"], r["month"]): r["location"] for r in latest.collect()}
+
+
+def moved_months(spark: SparkSession, path: str) -> dict[tuple[int, int], str]:
+    """The months that live outside the table's folder, with their folders."""
+    return {month: location for month, location in month_locations(spark, path).items() if location}
 
 
 def set_location(spark: SparkSession, name: str, year: int, month: int, location: str) -> None:
@@ -66,10 +71,14 @@ def set_location(spark: SparkSession, name: str, year: int, month: int, location
 
 
 def recover_partitions(spark: SparkSession, name: str, path: str) -> None:
-    """Registers every month of the table at ``path``: those in its folder, and moved ones where they live now."""
+    """Registers every month of the table at ``path``: those in its folder, and moved ones where they live now.
+
+    A month that moved back is pointed to its folder again, as a lasting
+    catalog would still lead to the other one.
+    """
     spark.catalog.recoverPartitions(name)
-    for (year, month), location in moved_months(spark, path).items():
-        set_location(spark, name, year, month, location)
+    for (year, month), location in month_locations(spark, path).items():
+        set_location(spark, name, year, month, location or f"{path.rstrip('/')}/year={year}/month={month}")
     spark.catalog.refreshTable(name)
 
 
@@ -143,7 +152,9 @@ PROGRESS_SCHEMA = "year int, month int, rows bigint"
 def finished_months(spark: SparkSession, progress_path: str) -> DataFrame:
     try:
         return spark.read.schema(PROGRESS_SCHEMA).parquet(progress_path)
-    except AnalysisException:
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], PROGRESS_SCHEMA)
 
 
