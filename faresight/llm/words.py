@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 RANGE_BYTES = 1 << 17
@@ -129,7 +130,7 @@ def shared_words(n_words: np.ndarray) -> np.ndarray:
 
 def slices(texts: pa.Array, most_bytes: int = 1 << 22):
     """The array in parts of about ``most_bytes`` of text, so that work on their words stays small; (first, part)."""
-    _, bounds = text_bytes(texts)
+    bounds = np.concatenate(([0], np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)))
     first = 0
     while first < len(texts):
         last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + most_bytes, side="right")) - 1)
