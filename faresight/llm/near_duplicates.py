@@ -183,11 +183,14 @@ def _linked_components(members: DataFrame, texts: DataFrame, similar, difference
     split = others.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
     open_nodes = others.join(split, "bucket").select("leader", "node", "component", "sketch").dropDuplicates(["leader", "node"])
     differing = _with_texts(open_nodes, texts).withColumn("d", differences("leader_text", "node_text"))
-    marked = cut_lineage(differing.select("leader", "node", "component", "sketch", "d.cost", "d.free", F.explode("d.shared").alias("s")).select("*", "s.mark", "s.rest").drop("s"))
+    differing = cut_lineage(differing.select("leader", "node", "component", "sketch", "d.*"))
+    marked = differing.select("leader", "node", "component", F.inline("shared"))
     # Most differences are a single text's own; those of many texts are dealt out in parts.
     common = marked.groupBy("leader", "mark").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
     common = common.where("low != high").select("leader", "mark", F.ceil(F.col("n") / PART_ROWS).cast("int").alias("parts"))
-    marked = marked.join(common, ["leader", "mark"])
+    # Only the few differences that texts of several groups share carry the rest of what is known of their texts.
+    known = differing.select("leader", "node", "sketch", "cost", "free")
+    marked = cut_lineage(marked.join(common, ["leader", "mark"]).join(known, ["leader", "node"]))
     ones = marked.withColumn("part", F.expr("pmod(xxhash64(node), parts)").cast("int"))
     names = {c: f"leader_{c}" for c in ("node", "component", "sketch", "cost", "rest")}
     all_parts = marked.withColumn("part", F.explode(F.expr("sequence(0, parts - 1)"))).drop("free", "parts").withColumnsRenamed(names)
