@@ -5,103 +5,142 @@ the target documents and one on all documents. A document's score is the mean,
 over its words, of the target model's loss minus the background model's; the
 lower, the more the text is like the target.
 
-Counts are exact and cover every document. Only what is frequent enough enters
-the models: words that are at least 1 in 100,000 of all words, and word pairs
-that are at least 1 in a million. So a vocabulary has at most 100,000 words and
-a model a million pairs, however large the corpus is. Other words share one
-entry, and other pairs fall back on the single word.
+The models hold every word and every pair of words above a small fixed count,
+so they grow with the corpus. They are a Spark table of entries, each with what
+one occurrence adds to the log-probability of a text under either model. The
+most frequent entries, at most MOST_SENT, are sent to all tasks; they settle
+most words of a text. What a text has beyond them is joined with the other
+entries, none of which is frequent, so no key of that join is hot.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faresight.llm.frames import column, cut_lineage, with_fields
-from faresight.llm.words import slices, split_words
+from faresight.llm.frames import column, columns_except, cut_lineage, free_name
+from faresight.llm.words import Words, slices, split_words
 
-LEAST_WORD_SHARE, LEAST_PAIR_SHARE = 1e-5, 1e-6
+#: Words and pairs that occur less often, and once less in the target documents, share one entry or none.
+LEAST_COUNT = 3
 PAIR_WEIGHT = 0.6
-COUNTS = "item long, n long, n_target long"
+MOST_SENT = 1 << 20
+#: What stands before the first word of a text, and before a word that is counted by itself.
+START, ALONE = 1, 0
 RESULT = ("n_words", "target_loss", "background_loss", "score")
 
 
-def _ids(hashes: np.ndarray, vocabulary: np.ndarray) -> np.ndarray:
-    """Places in the vocabulary from 1; 0 for other words."""
-    if not len(vocabulary):
-        return np.zeros(len(hashes), dtype=np.int64)
-    at = np.minimum(np.searchsorted(vocabulary, hashes), len(vocabulary) - 1)
-    return np.where(vocabulary[at] == hashes, at + 1, 0)
+def _word_items(words: Words) -> np.ndarray:
+    """The upper half of each word's hash; the few words that have it in common are one word here."""
+    return np.maximum(words.hashes >> np.uint64(32), np.uint64(START + 1)).view(np.int64)
 
 
-def _pairs(ids: np.ndarray, offsets: np.ndarray, size: int) -> np.ndarray:
-    """The pair that ends at each word; a text's first word follows an entry of its own."""
-    before = np.concatenate(([0], ids[:-1]))
-    before[offsets[:-1][np.diff(offsets) > 0]] = size + 1
-    return before * (size + 2) + ids
+def _pair_items(words: Words, items: np.ndarray) -> np.ndarray:
+    """Each word with the one before it, or with START, in the upper half."""
+    before = np.concatenate(([START], items[:-1]))[: len(items)]
+    before[words.offsets[:-1][words.counts() > 0]] = START
+    return before << 32 | items
 
 
-def _counted(texts: DataFrame, items) -> DataFrame:
-    """(item, n, n_target) over (text, target); ``items`` turns the words of a slice into one number each."""
+BEFORE, WORD = "shiftrightunsigned(item, 32)", "item & 4294967295"
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first, part in slices(batch.column(0)):
-                words = split_words(part)
-                target = np.repeat(batch.column(1)[first : first + len(part)].to_numpy(zero_copy_only=False), words.counts())
-                found, place = np.unique(items(words), return_inverse=True)
-                n, n_target = np.bincount(place, minlength=len(found)), np.bincount(place[target.astype(bool)], minlength=len(found))
-                yield pa.record_batch({"item": found, "n": n.astype(np.int64), "n_target": n_target.astype(np.int64)})
 
-    return texts.mapInArrow(count, COUNTS).groupBy("item").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target"))
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Occurrences of words, of pairs, and (as item 0) of words in all, in (text, target)."""
+    for batch in batches:
+        for first, part in slices(batch.column(0)):
+            words = split_words(part)
+            target = np.repeat(batch.column(1)[first : first + len(part)].to_numpy(zero_copy_only=False), words.counts()).astype(bool)
+            own = _word_items(words)
+            yield pa.record_batch({"item": [0], "n": [len(own)], "n_target": [int(target.sum())]})
+            for items in (own, _pair_items(words, own)):
+                found, place = np.unique(items, return_inverse=True)
+                n, n_target = (np.bincount(p, minlength=len(found)).astype(np.int64) for p in (place, place[target]))
+                yield pa.record_batch({"item": found, "n": n, "n_target": n_target})
 
 
+@dataclass
 class DomainModel:
-    """Log-probabilities of both models, for words and for the frequent pairs."""
-
-    def __init__(self, vocabulary: np.ndarray, words: np.ndarray, pairs: np.ndarray, pair_counts: np.ndarray):
-        """``words`` and ``pair_counts`` have a row for the background and one for the target; word 0 is any other."""
-        self.vocabulary, self.pairs = vocabulary, pairs
-        single = (words + 1) / (words.sum(axis=1, keepdims=True) + words.shape[1])
-        starts = np.maximum(words.sum(axis=1, keepdims=True), 1)
-        before, word = pairs // (len(vocabulary) + 2), pairs % (len(vocabulary) + 2)
-        follows = np.concatenate((words, starts), axis=1)[:, before]
-        self.single = np.log((1 - PAIR_WEIGHT) * single).astype(np.float32)
-        seen = PAIR_WEIGHT * pair_counts / np.maximum(follows, 1)
-        self.double = np.log(seen + (1 - PAIR_WEIGHT) * single[:, word]).astype(np.float32)
-
-    def losses(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Words of each text, and for both models the mean loss per word (NaN without words)."""
-        words = split_words(texts)
-        ids = _ids(words.hashes.view(np.int64), self.vocabulary)
-        logs = self.single[:, ids]
-        if len(self.pairs) and len(ids):
-            wanted = _pairs(ids, words.offsets, len(self.vocabulary))
-            at = np.minimum(np.searchsorted(self.pairs, wanted), len(self.pairs) - 1)
-            logs = np.where(self.pairs[at] == wanted, self.double[:, at], logs)
-        total = np.concatenate((np.zeros((2, 1)), np.cumsum(logs, axis=1, dtype=float)), axis=1)[:, words.offsets]
-        n = words.counts()
-        return n, -np.diff(total, axis=1) / np.where(n, n, np.nan)
-
-
-def fit_domain_model(texts: DataFrame) -> DomainModel:
-    """Count both models over (text, target), with ``target`` true for the documents to resemble."""
-    words = cut_lineage(_counted(texts, lambda words: words.hashes.view(np.int64)))
-    total = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("n_target"), F.lit(0))).first()
-    known = words.where(F.col("n") >= LEAST_WORD_SHARE * total[0]).orderBy("item").toPandas()
-    vocabulary, counts = known["item"].to_numpy(dtype=np.int64), known[["n", "n_target"]].to_numpy(dtype=float).T
-    counts = np.concatenate((np.array(total, dtype=float)[:, None] - counts.sum(axis=1, keepdims=True), counts), axis=1)
-    shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
+    """Entries (item, background, target), frequent ones as arrays and the ``rare`` ones as a table if there are any.
+
+    ``other`` is the log-probability of a word without an entry under both models.
+    """
+
+    items: np.ndarray
+    logs: np.ndarray
+    other: np.ndarray
+    rare: DataFrame | None
 
-    def pairs_of(words):
-        return _pairs(_ids(words.hashes.view(np.int64), shared.value), words.offsets, len(shared.value))
 
-    pairs = _counted(texts, pairs_of).where(F.col("n") >= LEAST_PAIR_SHARE * total[0]).orderBy("item").toPandas()
-    return DomainModel(vocabulary, counts, pairs["item"].to_numpy(dtype=np.int64), pairs[["n", "n_target"]].to_numpy(dtype=float).T)
+def fit_domain_model(texts: DataFrame, least_count: int = LEAST_COUNT, most_sent: int = MOST_SENT) -> DomainModel:
+    """Count both models over (text, target), with ``target`` true for the documents to resemble."""
+    counted = texts.mapInArrow(_count, "item long, n long, n_target long").groupBy("item")
+    counted = counted.agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target"))
+    counted = cut_lineage(counted.where(f"n >= {least_count} or n_target >= {max(least_count - 1, 1)} or item = 0"))
+    words = counted.where(f"{BEFORE} = {ALONE} and item != 0")
+    sums = [F.coalesce(F.sum(c), F.lit(0)) for c in ("n", "n_target")]
+    totals, known = counted.where("item = 0").agg(*sums).first(), words.agg(*sums, F.count("*")).first()
+    entries = known[2] + 1
+    other = np.array([np.log((1 - PAIR_WEIGHT) * (t - k + 1) / (t + entries)) for t, k in zip(totals, known[:2], strict=True)])
+
+    singles, doubles = [], []
+    for name, n, total, without in zip(("background", "target"), ("n", "n_target"), totals, other, strict=True):
+        single = f"{1 - PAIR_WEIGHT}D * (w.{n} + 1) / {total + entries}"
+        follows = f"greatest(coalesce(b.{n}, {total}), 1)"
+        singles.append(f"ln({single}) - ({float(without)!r}D) as {name}")
+        doubles.append(f"ln({PAIR_WEIGHT}D * p.{n} / {follows} + {single}) - ln({single}) as {name}")
+    pairs = counted.where(f"{BEFORE} != {ALONE}").selectExpr("*", f"{BEFORE} as before", f"{WORD} as word").alias("p")
+    pairs = pairs.join(words.alias("w"), F.expr("p.word = w.item")).join(words.alias("b"), F.expr("p.before = b.item"), "left")
+    model = cut_lineage(words.alias("w").selectExpr("item", "n", *singles).union(pairs.selectExpr("p.item", "p.n", *doubles)))
+
+    # At most one row for each power of two.
+    level = F.expr("cast(log2(n) as int)")
+    sent, lowest = 0, 64
+    for row in model.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
+        sent += row["count"]
+        if sent > most_sent:
+            break
+        lowest = row["level"]
+    frequent = model.where(level >= lowest).drop("n").orderBy("item").toPandas()
+    rare = model.where(level < lowest).drop("n") if sent > most_sent else None
+    return DomainModel(frequent["item"].to_numpy(dtype=np.int64), frequent[["background", "target"]].to_numpy(dtype=np.float32).T, other, rare)
+
+
+def _found(items: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the wanted numbers among the ascending ``items``, and whether they are there."""
+    if not len(items):
+        return np.zeros(len(wanted), dtype=np.int64), np.zeros(len(wanted), dtype=bool)
+    at = np.minimum(np.searchsorted(items, wanted), len(items) - 1)
+    return at, items[at] == wanted
+
+
+def _both(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    own = _word_items(words)
+    return own, _pair_items(words, own)
+
+
+def _rare_logs(documents: DataFrame, rare: DataFrame, shared) -> DataFrame:
+    """(node, background, target): what rare entries add to each text, named by its hash."""
+
+    def beyond(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, part in slices(batch.column(1)):
+                words = split_words(part)
+                nodes = np.repeat(batch.column(0)[first : first + len(part)].to_numpy(), words.counts())
+                for wanted in _both(words):
+                    left = ~_found(shared.value[0], wanted)[1]
+                    yield pa.record_batch({"node": nodes[left], "item": wanted[left]})
+
+    texts = documents.select(F.xxhash64(column(documents, "text")).alias("node"), column(documents, "text").alias("text"))
+    sums = texts.mapInArrow(beyond, "node long, item long").join(rare, "item").groupBy("node").agg(F.sum("background").alias("background"), F.sum("target").alias("target"))
+    # Equal texts have been added up.
+    copies = texts.groupBy("node").agg(F.count("*").alias("copies"))
+    return sums.join(copies, "node").selectExpr("node", "background / copies as background", "target / copies as target")
 
 
 def score_domain(documents: DataFrame, model: DomainModel) -> DataFrame:
@@ -110,14 +149,33 @@ def score_domain(documents: DataFrame, model: DomainModel) -> DataFrame:
     Losses are in nats per word; a text without words has null losses. Columns
     with the names of result columns are replaced.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)
-
-    @F.arrow_udf("n_words long, target_loss double, background_loss double, score double")
-    def score(texts: pa.Array) -> pa.Array:
-        parts = [shared.value.losses(part) for _, part in slices(texts)]
-        n = np.concatenate([p[0] for p in parts] or [np.zeros(0, dtype=np.int64)])
-        background, target = np.concatenate([p[1] for p in parts] or [np.zeros((2, 0))], axis=1)
-        columns = [pa.array(n), *(pa.array(x, from_pandas=True) for x in (target, background, target - background))]
-        return pa.StructArray.from_arrays(columns, names=list(RESULT))
-
-    return with_fields(documents, score(column(documents, "text")), RESULT)
+    shared = documents.sparkSession.sparkContext.broadcast((model.items, model.logs))
+
+    @F.arrow_udf("n long, background double, target double")
+    def frequent_logs(texts: pa.Array) -> pa.Array:
+        counts, sums = [np.zeros(0, dtype=np.int64)], [np.zeros((2, 0))]
+        items, logs = shared.value
+        for _, part in slices(texts):
+            words = split_words(part)
+            total = np.zeros((2, len(words.hashes) + 1))
+            for wanted in _both(words):
+                at, known = _found(items, wanted)
+                total[:, 1:][:, known] += logs[:, at[known]]
+            counts.append(words.counts())
+            sums.append(np.diff(np.cumsum(total, axis=1)[:, words.offsets], axis=1))
+        columns = [pa.array(np.concatenate(counts)), *map(pa.array, np.concatenate(sums, axis=1))]
+        return pa.StructArray.from_arrays(columns, names=["n", "background", "target"])
+
+    held, node = free_name(documents, "_logs"), free_name(documents, "_node")
+    rows = documents.select(*columns_except(documents, RESULT), frequent_logs(column(documents, "text")).alias(held))
+    result = columns_except(rows, [held])
+    added = {"background": F.lit(0.0), "target": F.lit(0.0)}
+    if model.rare is not None:
+        rare = _rare_logs(documents, model.rare, shared).select(F.col("node").alias(node), F.struct("background", "target").alias(f"{node}_logs"))
+        rows = rows.join(rare, F.xxhash64(column(rows, "text")) == F.col(node), "left")
+        added = {name: F.coalesce(F.col(f"{node}_logs.{name}"), F.lit(0.0)) for name in added}
+    n = F.col(f"{held}.n")
+    background, target = (
+        F.when(n > 0, -(F.col(f"{held}.{name}") + added[name]) / n - float(without)) for name, without in zip(added, model.other, strict=True)
+    )
+    return rows.select(*result, n.alias("n_words"), target.alias("target_loss"), background.alias("background_loss"), (target - background).alias("score"))
