@@ -24,12 +24,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faresight.llm.frames import column, columns_except, cut_lineage, free_name
-from faresight.llm.words import Words, slices, split_words
+from faresight.llm.words import Words, mix, slices, split_words
 
 #: Words and pairs that occur less often, and once less in the target documents, share one entry or none.
 LEAST_COUNT = 3
 PAIR_WEIGHT = 0.6
 MOST_SENT = 1 << 20
+#: Bits, as a power of two, of the filter that spares words and pairs without any entry the join with rare ones.
+FILTER_BITS = 26
 #: What stands before the first word of a text, and before a word that is counted by itself.
 START, ALONE = 1, 0
 RESULT = ("n_words", "target_loss", "background_loss", "score")
@@ -124,8 +126,29 @@ def _both(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return own, _pair_items(words, own)
 
 
+def _filter_places(items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each number's word in the filter, and its bit there."""
+    places = (mix(items.view(np.uint64)) >> np.uint64(64 - FILTER_BITS)).view(np.int64)
+    return places >> 6, places & 63
+
+
+def _item_filter(items: DataFrame) -> np.ndarray:
+    """A bit for each number in the one column of ``items``; numbers may share bits."""
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            word, bit = _filter_places(batch.column(0).to_numpy())
+            yield pa.record_batch({"word": word, "bits": np.left_shift(np.int64(1), bit)})
+
+    rows = items.mapInArrow(mark, "word long, bits long").groupBy("word").agg(F.bit_or("bits").alias("bits")).toPandas()
+    bits = np.zeros(1 << FILTER_BITS - 6, dtype=np.int64)
+    bits[rows["word"]] = rows["bits"]
+    return bits
+
+
 def _rare_logs(documents: DataFrame, rare: DataFrame, shared) -> DataFrame:
     """(node, background, target): what rare entries add to each text, named by its hash."""
+    marked = documents.sparkSession.sparkContext.broadcast(_item_filter(rare.select("item")))
 
     def beyond(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -133,7 +156,8 @@ def _rare_logs(documents: DataFrame, rare: DataFrame, shared) -> DataFrame:
                 words = split_words(part)
                 nodes = np.repeat(batch.column(0)[first : first + len(part)].to_numpy(), words.counts())
                 for wanted in _both(words):
-                    left = ~_found(shared.value[0], wanted)[1]
+                    word, bit = _filter_places(wanted)
+                    left = ((marked.value[word] >> bit) & 1 == 1) & ~_found(shared.value[0], wanted)[1]
                     yield pa.record_batch({"node": nodes[left], "item": wanted[left]})
 
     texts = documents.select(F.xxhash64(column(documents, "text")).alias("node"), column(documents, "text").alias("text"))
@@ -166,14 +190,16 @@ def score_domain(documents: DataFrame, model: DomainModel) -> DataFrame:
         columns = [pa.array(np.concatenate(counts)), *map(pa.array, np.concatenate(sums, axis=1))]
         return pa.StructArray.from_arrays(columns, names=["n", "background", "target"])
 
-    held, node = free_name(documents, "_logs"), free_name(documents, "_node")
-    rows = documents.select(*columns_except(documents, RESULT), frequent_logs(column(documents, "text")).alias(held))
-    result = columns_except(rows, [held])
+    held, node, beyond = (free_name(documents, x) for x in ("_logs", "_node", "_rare"))
+    text = column(documents, "text")
+    rows = documents.select(*columns_except(documents, RESULT), frequent_logs(text).alias(held), F.xxhash64(text).alias(node))
+    result = columns_except(rows, [held, node])
     added = {"background": F.lit(0.0), "target": F.lit(0.0)}
     if model.rare is not None:
-        rare = _rare_logs(documents, model.rare, shared).select(F.col("node").alias(node), F.struct("background", "target").alias(f"{node}_logs"))
-        rows = rows.join(rare, F.xxhash64(column(rows, "text")) == F.col(node), "left")
-        added = {name: F.coalesce(F.col(f"{node}_logs.{name}"), F.lit(0.0)) for name in added}
+        rare = _rare_logs(documents, model.rare, shared).select(F.col("node").alias(node), F.struct("background", "target").alias(beyond))
+        rows = rows.join(rare, node, "left")
+        result = columns_except(rows, [held, node, beyond])
+        added = {name: F.coalesce(F.col(f"{beyond}.{name}"), F.lit(0.0)) for name in added}
     n = F.col(f"{held}.n")
     background, target = (
         F.when(n > 0, -(F.col(f"{held}.{name}") + added[name]) / n - float(without)) for name, without in zip(added, model.other, strict=True)
