@@ -19,6 +19,7 @@ runs the table decides what to do with the list.
 from __future__ import annotations
 
 import datetime as dt
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -106,6 +107,21 @@ def _per_month(rows: DataFrame) -> dict[tuple[int, int], int]:
     return {(r["year"], r["month"]): r["count"] for r in rows.groupBy("year", "month").count().collect()}
 
 
+def in_pieces(rows: DataFrame, pieces: dict[tuple[int, int], int]) -> DataFrame:
+    """The rows of the given months, each month dealt over as many tasks of its own as ``pieces`` says.
+
+    Tasks are numbered, not hashed, so no task ever gets the pieces of several
+    months. The numbers are joined: a lookup written into the expression
+    outgrows what Spark can compile once there are many months.
+    """
+    firsts = accumulate(pieces.values(), initial=0)
+    places = [(*month, first, count) for (month, count), first in zip(pieces.items(), firsts)]
+    numbered = rows.sparkSession.createDataFrame(places, "year int, month int, _first int, _pieces int")
+    task = (F.col("_first") + F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.col("_pieces"))).cast("int")
+    dealt = rows.join(F.broadcast(numbered), ["year", "month"]).select(*rows.columns, task.alias("_task"))
+    return dealt.repartitionById(sum(pieces.values()), "_task").drop("_task")
+
+
 def compact(spark: SparkSession, name: str, root: str, target_bytes: int = DEFAULT_TARGET_BYTES) -> DataFrame:
     """Rewrites fragmented partitions of table ``name`` (stored under ``root``) into fewer files.
 
@@ -120,10 +136,7 @@ def compact(spark: SparkSession, name: str, root: str, target_bytes: int = DEFAU
         return spark.createDataFrame([], COMPACTED_SCHEMA)
     target = f"{_compacted_path(root)}/{_utc_now().strftime('%Y%m%d%H%M%S%f')}"
     rows = spark.table(name).where(in_months(list(pieces)))
-    piece_of = F.create_map(*[x for (y, m), k in pieces.items() for x in (F.lit(f"{y}-{m}"), F.lit(k))])
-    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]),
-                    F.try_element_at(piece_of, F.concat_ws("-", "year", "month")))
-    out = rows.withColumn("_piece", bucket).repartition(sum(pieces.values()), "year", "month", "_piece").drop("_piece")
+    out = in_pieces(rows, pieces)
     out.write.mode("errorifexists").format("parquet").partitionBy("year", "month").save(target)
 
     before, after = _per_month(rows), _per_month(spark.read.parquet(target))
@@ -131,7 +144,7 @@ def compact(spark: SparkSession, name: str, root: str, target_bytes: int = DEFAU
     if not swapped:
         return spark.createDataFrame([], COMPACTED_SCHEMA)
     # The old files are noted before the swap, while the table still leads to them.
-    old = live.where(in_months(swapped))
+    old = live.join(F.broadcast(spark.createDataFrame(swapped, "year int, month int")), ["year", "month"], "left_semi")
     files_before, files_after = _per_month(old), _per_month(list_files(spark, target))
     old.select("uri", F.lit(_utc_now()).alias("replaced_at")).coalesce(1).write.mode("append").parquet(_replaced_path(root))
     folders = [(y, m, f"{target}/year={y}/month={m}") for y, m in swapped]

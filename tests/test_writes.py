@@ -89,6 +89,15 @@ def test_resume_finishes_without_duplicates(spark, canonical, tmp_path):
     assert _fingerprint(again) == _fingerprint(canonical)
 
 
+def test_no_task_compacts_several_months(spark):
+    rows = spark.range(4000).selectExpr("id", "cast(2009 + id % 8 as int) as year", "cast(1 + id div 8 % 12 as int) as month")
+    months = {(y, m): 1 + m % 3 for y in range(2009, 2017) for m in range(1, 13)}
+    tasks = maintenance.in_pieces(rows, months).groupBy(F.spark_partition_id().alias("task")).agg(
+        F.count_distinct("year", "month").alias("months"), F.count("*").alias("rows")).collect()
+    assert len(tasks) == sum(months.values()) and {t["months"] for t in tasks} == {1}
+    assert sum(t["rows"] for t in tasks) == 4000
+
+
 def test_compaction_keeps_rows_and_cleanup_spares_live_files(spark, canonical, tmp_path):
     path = str(tmp_path / "dataset")
     canonical.repartition(6).write.partitionBy("year", "month").parquet(path)
