@@ -12,6 +12,7 @@ narrow projection is what gets persisted for the training passes.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import pandas as pd
@@ -181,7 +182,7 @@ def evaluation(model: PipelineModel, train: DataFrame, test: DataFrame) -> DataF
 
 @dataclass
 class TrainedModel:
-    """A fitted tip model with the trips (model input columns) it was trained and tested on."""
+    """A fitted tip model with the trips it was trained and tested on."""
 
     model: PipelineModel
     path: str
@@ -195,21 +196,22 @@ class TrainedModel:
             self.split.unpersist()
 
 
-def load_trained(trips: DataFrame, model_path: str, seed: int = SPLIT_SEED) -> TrainedModel:
+def load_trained(trips: DataFrame, model_path: str, seed: int = SPLIT_SEED,
+                 columns: Sequence[str] = MODEL_INPUTS) -> TrainedModel:
     """The model saved at ``model_path`` with the trips split as they were for its training."""
-    train, test = (part.select(*MODEL_INPUTS) for part in train_and_test(trips, SPLIT_WEIGHTS, seed))
+    train, test = (part.select(*columns) for part in train_and_test(trips, SPLIT_WEIGHTS, seed))
     return TrainedModel(load_model(model_path), model_path, train, test)
 
 
 def train_tip_model(trips: DataFrame, model_path: str, seed: int = SPLIT_SEED,
-                    forest_seed: int = FOREST_SEED) -> TrainedModel:
+                    forest_seed: int = FOREST_SEED, columns: Sequence[str] = MODEL_INPUTS) -> TrainedModel:
     """Splits the trips, fits the whole model on the training part and saves it.
 
-    The split is drawn from whole trips, then only the model's input columns
-    are kept and persisted, so fitting the indexers, the forest's passes and
+    The split is drawn from whole trips, then only ``columns`` (at least the
+    model's inputs) are kept and persisted, so fitting the indexers, the forest's passes and
     the evaluation read that narrow copy instead of the raw tables.
     """
-    split = with_split(trips, SPLIT_WEIGHTS, seed).select(*MODEL_INPUTS, "split")
+    split = with_split(trips, SPLIT_WEIGHTS, seed).select(*columns, "split")
     split = split.persist(StorageLevel.MEMORY_AND_DISK)
     train = split.where(F.col("split") == "train").drop("split")
     test = split.where(F.col("split") == "test").drop("split")

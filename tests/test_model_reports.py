@@ -50,3 +50,13 @@ def test_report_adds_up_to_the_evaluation(spark, sf_tiny, tmp_path):
     assert abs((report["trips"] * report["mae"]).sum() / whole["rows"] - whole["mae"]) < 1e-9
     assert abs((report["trips"] * report["rmse"] ** 2).sum() / whole["rows"] - whole["rmse"] ** 2) < 1e-9
     assert {"Vendor", "PickupDateTime", "TotalAmount", "prediction"} <= set(spark.table("scored_for_report").columns)
+
+
+@pytest.mark.parametrize("job", [jobs.scored_trips_report])
+def test_trips_are_split_once_for_training_and_scoring(spark, sf_tiny, tmp_path, job):
+    found = job(spark, sf_tiny, f"{tmp_path}/forest")
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    rows = found.count()
+    spark.catalog.clearCache()
+    assert "InMemoryRelation" in plan
+    assert job(spark, sf_tiny, f"{tmp_path}/forest").count() == rows
