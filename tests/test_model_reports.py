@@ -52,7 +52,7 @@ def test_report_adds_up_to_the_evaluation(spark, sf_tiny, tmp_path):
     assert {"Vendor", "PickupDateTime", "TotalAmount", "prediction"} <= set(spark.table("scored_for_report").columns)
 
 
-@pytest.mark.parametrize("job", [jobs.score_test_trips, jobs.scored_trips_report])
+@pytest.mark.parametrize("job", [jobs.score_test_trips, jobs.evaluate_tip_model, jobs.scored_trips_report])
 def test_trips_are_split_once_for_training_and_scoring(spark, sf_tiny, tmp_path, job):
     found = job(spark, sf_tiny, f"{tmp_path}/forest")
     plan = found._jdf.queryExecution().optimizedPlan().toString()
